@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.timecols import mean_half_away
 from shopflow.operators.order_facts import order_confirmations, order_dispatch, order_lines
-from shopflow.operators.ranking import DEFAULT_LOCAL_LIMIT, first_k
+from shopflow.operators.ranking import DEFAULT_LOCAL_LIMIT, first_k, positions
 from shopflow.sources.tables import ShopTables
 
 SHOPPER_COLUMNS = [
@@ -168,6 +168,42 @@ def slowest_items(t: ShopTables) -> DataFrame:
     return matched.join(F.broadcast(top), "dispatch_time").select("dispatch_time", *ITEM_COLUMNS)
 
 
+def dispatch_time_by_city(t: ShopTables) -> DataFrame:
+    """Dispatch pairs (as report b pairs them) summarised for every delivery city with pairs:
+    pairs, timed pairs, their exact mean rounded half away from zero, and extremes."""
+    g = dispatch_by_delivery_city(t)
+    timed = F.col("timed") > 0
+    return g.select(
+        "delivery_city_id",
+        F.col("pairs").cast("long").alias("pairs"),
+        F.col("timed").cast("long").alias("timed"),
+        mean_half_away("sum_us", "timed").alias("mean_us"),
+        F.when(timed, F.col("min_us")).alias("min_us"),
+        F.when(timed, F.col("max_us")).alias("max_us"),
+    )
+
+
+def dispatch_time_by_item(t: ShopTables) -> DataFrame:
+    """Line-weighted dispatch pairs (as report d pairs them) for every item id that shipped,
+    whether or not the item exists: pairs, timed, mean and a gap-free rank by mean (longest
+    first, NULL last, then item id)."""
+    g = dispatch_by_item(t, require_order=False).select(
+        "item_id",
+        F.col("pairs").cast("long").alias("pairs"),
+        F.col("timed").cast("long").alias("timed"),
+        mean_half_away("sum_us", "timed").alias("mean_us"),
+    )
+    return positions(g, [F.desc_nulls_last("mean_us"), F.asc("item_id")], name="rank")
+
+
+def dispatch_time_by_city_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dispatch_time_by_city(ShopTables(spark, folder))
+
+
+def dispatch_time_by_item_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dispatch_time_by_item(ShopTables(spark, folder))
+
+
 def top_order_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_order_customers(ShopTables(spark, folder))
 
@@ -276,3 +312,48 @@ matched AS (
     FROM sums JOIN item i ON i.id = sums.item_id)
 SELECT * FROM matched WHERE dispatch_time = (SELECT MAX(dispatch_time) FROM matched)
 """
+
+DISPATCH_TIME_BY_CITY_SQL = """
+WITH os AS (SELECT DISTINCT * FROM order_status),
+pairs AS (
+    SELECT po.delivery_city_id,
+           epoch_us(d.delivery_time_actual) - epoch_us(os.status_time) AS us
+    FROM placed_order po
+    JOIN os ON po.id = os.placed_order_id
+    JOIN status_catalog sc ON os.status_catalog_id = sc.id AND sc.status_name = 'order confirmed'
+    JOIN delivery d ON d.placed_order_id = po.id
+    WHERE po.delivery_city_id IS NOT NULL),
+g AS (
+    SELECT delivery_city_id, COUNT(*) AS pairs, COUNT(us) AS timed, SUM(us) AS s,
+           MIN(us) AS min_us, MAX(us) AS max_us
+    FROM pairs GROUP BY delivery_city_id)
+SELECT delivery_city_id, pairs, timed,
+       CAST(CASE WHEN timed > 0 THEN CASE WHEN s >= 0 THEN (2 * s + timed) // (2 * timed)
+                                          ELSE -((-2 * s + timed) // (2 * timed)) END END AS BIGINT)
+           AS mean_us,
+       min_us, max_us
+FROM g
+"""
+
+DISPATCH_TIME_BY_ITEM_SQL = """
+WITH oi AS (SELECT DISTINCT * FROM order_item),
+os AS (SELECT DISTINCT * FROM order_status),
+pairs AS (
+    SELECT oi.item_id, epoch_us(d.delivery_time_actual) - epoch_us(os.status_time) AS us
+    FROM oi
+    JOIN os ON os.placed_order_id = oi.placed_order_id
+    JOIN status_catalog sc ON os.status_catalog_id = sc.id AND sc.status_name = 'order confirmed'
+    JOIN delivery d ON d.placed_order_id = oi.placed_order_id),
+g AS (
+    SELECT item_id, COUNT(*) AS pairs, COUNT(us) AS timed, SUM(us) AS s
+    FROM pairs GROUP BY item_id),
+m AS (
+    SELECT item_id, pairs, timed,
+           CAST(CASE WHEN timed > 0 THEN CASE WHEN s >= 0 THEN (2 * s + timed) // (2 * timed)
+                                              ELSE -((-2 * s + timed) // (2 * timed)) END END
+                AS BIGINT) AS mean_us
+    FROM g)
+SELECT item_id, pairs, timed, mean_us,
+       row_number() OVER (ORDER BY mean_us DESC NULLS LAST, item_id) AS rank
+FROM m
+"""

@@ -13,6 +13,8 @@ CASES = [
     (reports.slowest_cities, reports.SLOWEST_CITIES_SQL),
     (reports.top_spending_customers, reports.TOP_SPENDING_CUSTOMERS_SQL),
     (reports.slowest_items, reports.SLOWEST_ITEMS_SQL),
+    (reports.dispatch_time_by_city, reports.DISPATCH_TIME_BY_CITY_SQL),
+    (reports.dispatch_time_by_item, reports.DISPATCH_TIME_BY_ITEM_SQL),
 ]
 
 
