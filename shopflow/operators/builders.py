@@ -74,13 +74,13 @@ def city_weights(t: ShopTables) -> DataFrame:
 
 
 def build_customers(
-    t: ShopTables, n: int, seed: int = DEFAULT_SEED, as_of: dt.datetime = AS_OF
+    t: ShopTables, n: int, seed: int = DEFAULT_SEED, as_of: dt.datetime = AS_OF, first_id: int = 1
 ) -> DataFrame:
-    """``n`` synthetic shoppers ``id`` 1..n with names, tokens, contact data, a home city drawn
+    """``n`` synthetic shoppers with ids from ``first_id`` (1..n by default) with names, tokens, contact data, a home city drawn
     by the scaled-max rule over shopper counts per city, and each one's order-rate weight."""
     spark = t.spark
     shoppers = t["shopper"]
-    rows = spark.range(1, n + 1)
+    rows = spark.range(first_id, first_id + n)
     rows = _pick(rows, _vocabulary(shoppers, F.col("first_name"), "first_name"), "first_name", seed, "first_name")
     rows = _pick(rows, _vocabulary(shoppers, F.col("last_name"), "last_name"), "last_name", seed, "last_name")
     rows = _pick(rows, _vocabulary(shoppers, F.col("contact_phone"), "contact_phone"), "contact_phone", seed, "phone")
@@ -146,12 +146,14 @@ def item_vocabularies(t: ShopTables) -> tuple[DataFrame, DataFrame]:
     return products, brands
 
 
-def build_items(t: ShopTables, n: int, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
-    """``n`` synthetic items ``id`` 1..n named product plus brand, priced uniformly in
-    [0.10, 100.00], with the product's unit; returns (items, units), units numbered 1.. in
-    order of first use by item id."""
+def build_items(
+    t: ShopTables, n: int, seed: int = DEFAULT_SEED, first_id: int = 1, first_unit_id: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """``n`` synthetic items with ids from ``first_id`` named product plus brand, priced
+    uniformly in [0.10, 100.00], with the product's unit; returns (items, units), units
+    numbered from ``first_unit_id`` in order of first use by item id."""
     products, brands = item_vocabularies(t)
-    rows = t.spark.range(1, n + 1)
+    rows = t.spark.range(first_id, first_id + n)
     rows = pick_uniform(rows, ["id"], products, [F.asc("_product_key")], seed, "product")
     rows = pick_uniform(rows, ["id"], brands, [F.asc("_brand_key")], seed, "brand")
     price = F.round(F.lit(0.1) + keyed_uniform(seed, "price", "id") * F.lit(99.9), 2).cast(
@@ -166,7 +168,9 @@ def build_items(t: ShopTables, n: int, seed: int = DEFAULT_SEED) -> tuple[DataFr
     first_use = items.where(F.col("unit_name").isNotNull()).groupBy("unit_name").agg(
         F.min("id").alias("_first")
     )
-    units = positions(first_use, [F.asc("_first"), F.asc("unit_name")], name="unit_id").select(
+    units = positions(
+        first_use, [F.asc("_first"), F.asc("unit_name")], name="unit_id", start=first_unit_id
+    ).select(
         F.col("unit_id").alias("id"), "unit_name", F.lit(None).cast("string").alias("unit_short")
     )
     out = items.join(
@@ -183,13 +187,14 @@ def build_items(t: ShopTables, n: int, seed: int = DEFAULT_SEED) -> tuple[DataFr
 
 
 def build_employees(
-    t: ShopTables, n: int = 10, seed: int = DEFAULT_SEED, fix_defects: bool = False
+    t: ShopTables, n: int = 10, seed: int = DEFAULT_SEED, fix_defects: bool = False,
+    first_id: int = 1,
 ) -> DataFrame:
     """``n`` employees ``id`` 1..n with codes ``EMP_C<i>``.  By default the columns keep the
     rotated order of the original loader (code column holds the first name, first name the
     surname, surname the code); ``fix_defects=True`` writes them aligned."""
     shoppers = t["shopper"]
-    rows = t.spark.range(1, n + 1)
+    rows = t.spark.range(first_id, first_id + n)
     rows = _pick(rows, _vocabulary(shoppers, F.col("first_name"), "f"), "f", seed, "employee_first")
     rows = _pick(rows, _vocabulary(shoppers, F.col("last_name"), "s"), "s", seed, "employee_last")
     code = F.concat(F.lit("EMP_C"), F.col("id").cast("string"))
@@ -214,8 +219,9 @@ def order_rates(t: ShopTables, seed: int = DEFAULT_SEED) -> DataFrame:
 def build_orders(
     t: ShopTables, n: int, seed: int = DEFAULT_SEED, as_of: dt.datetime = AS_OF,
     customers: DataFrame | None = None,
+    first_id: int = 1,
 ) -> DataFrame:
-    """``n`` orders ``id`` 1..n, each for the customer with the least ``U * rate``, shipped to
+    """``n`` orders with ids from ``first_id``, each for the customer with the least ``U * rate``, shipped to
     that customer's delivery address at a uniform time between sign-up and ``as_of``."""
     cands = customers if customers is not None else order_rates(t, seed)
     chances = inverse_rate_chances(
@@ -223,7 +229,9 @@ def build_orders(
         "customer_id",
         "placed_orders_rate",
     )
-    rows = pick_by_chance(t.spark.range(1, n + 1), ["id"], chances, "customer_id", seed, "customer")
+    rows = pick_by_chance(
+        t.spark.range(first_id, first_id + n), ["id"], chances, "customer_id", seed, "customer"
+    )
     info = cands.select(
         F.col("id").alias("customer_id"), "delivery_city_id", "delivery_address", "time_inserted"
     )
