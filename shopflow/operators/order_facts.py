@@ -8,7 +8,8 @@ exactly from the per-order sums:
 
     sum over pairs (actual_d - confirmed_c) = n_conf * sum(actual) - n_timed * sum(confirmed)
 
-All per-order frames are keyed by ``placed_order_id`` and join each other on it.
+All per-order frames are keyed by ``placed_order_id`` and join each other on it.  Inputs are
+tables without copies (as :class:`shopflow.sources.tables.ShopTables` gives them).
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 
 from shopflow import schema
 from shopflow.functions.timecols import big_sum, epoch_us
-from shopflow.sources.tables import one_per_id
 
 
 def status_ids_named(status_catalog: DataFrame, name: str) -> DataFrame:
@@ -29,11 +29,12 @@ def status_ids_named(status_catalog: DataFrame, name: str) -> DataFrame:
 
 
 def confirmation_events(order_status: DataFrame, status_catalog: DataFrame) -> DataFrame:
-    """Distinct 'order confirmed' events: id, placed_order_id, status_time."""
+    """'order confirmed' events of a status history without copies: id, placed_order_id,
+    status_time."""
     confirmed = status_ids_named(status_catalog, schema.CONFIRMED_NAME)
     events = order_status.select("id", "placed_order_id", "status_catalog_id", "status_time")
     events = events.join(confirmed, "status_catalog_id", "left_semi")
-    return one_per_id(events).select("id", "placed_order_id", "status_time")
+    return events.select("id", "placed_order_id", "status_time")
 
 
 def order_confirmations(order_status: DataFrame, status_catalog: DataFrame) -> DataFrame:
@@ -49,9 +50,9 @@ def order_confirmations(order_status: DataFrame, status_catalog: DataFrame) -> D
 
 
 def order_lines(order_item: DataFrame) -> DataFrame:
-    """One row per order with lines: n_lines, value_once (sum of non-NULL line prices, NULL if
+    """From order lines without copies, one row per order with lines: n_lines, value_once (sum of non-NULL line prices, NULL if
     none), units (sum of quantities)."""
-    lines = one_per_id(order_item.select("id", "placed_order_id", "quantity", "price"))
+    lines = order_item.select("id", "placed_order_id", "quantity", "price")
     return lines.groupBy("placed_order_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("price").alias("value_once"),

@@ -3,7 +3,7 @@
 Tables are Parquet files named after the table (``<folder>/<table>.parquet``).  Reads are lazy,
 so Catalyst prunes columns and pushes filters into each scan.  Two tables, ``order_item`` and
 ``order_status``, may hold the same row more than once (same id, same values); jobs count such
-copies once with :func:`one_per_id`.
+copies once with :func:`distinct_copies` (or :func:`one_per_id`).
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ class ShopTables:
     """Lazy access to the business tables of one folder, by name: ``tables["placed_order"]``.
 
     Tables that may carry repeated rows come back with one row per id already
-    (``distinct=True``, the default); ``raw(name)`` gives the stored rows.
+    (``distinct=True``, the default; the status history without its free-text ``details``);
+    ``raw(name)`` gives the stored rows.
     """
 
     def __init__(
@@ -54,13 +55,31 @@ class ShopTables:
     def get(self, table: str, distinct: bool = True) -> DataFrame:
         df = self.raw(table)
         if distinct and table in schema.TABLES_WITH_COPIES:
-            df = one_per_id(df)
+            df = distinct_copies(df, DEDUPE_COLUMNS.get(table))
         return df
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.get(table)
 
 
+# Columns that identify a row of a table with copies; the long free-text ``details`` of a
+# status event is left out, so it is never shuffled to remove copies.
+DEDUPE_COLUMNS = {
+    "order_status": ["id", "placed_order_id", "status_catalog_id", "status_time"],
+}
+
+
+def distinct_copies(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Remove identical copies of rows (rows equal in id are equal in every column).
+
+    Deduplicating on all kept columns, rather than on the id alone, lets Catalyst push later
+    filters below the deduplication, so only the rows a job needs are shuffled, and map-side
+    partial aggregation collapses copies before the shuffle."""
+    if columns:
+        df = df.select(*columns)
+    return df.distinct()
+
+
 def one_per_id(df: DataFrame, key: str = "id") -> DataFrame:
     """Keep one row per id of a table whose repeated ids are identical copies.
 
