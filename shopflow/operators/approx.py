@@ -74,7 +74,7 @@ def approx_heavy_hitter_items(t: ShopTables, share: float = 0.01) -> DataFrame:
     """Items on more than ``share`` of all order lines, with their line counts.  Counts per
     item are combined on each task before the shuffle, so they are exact at the cost of one
     small aggregate; the threshold is applied against the total line count."""
-    lines = t["order_item"].select("item_id")
+    lines = t.distinct("order_item", "item_id")
     per_item = lines.groupBy("item_id").agg(F.count(F.lit(1)).alias("lines"))
     total = lines.agg(F.count(F.lit(1)).alias("_n"))
     j = _constant_join(per_item, total)

@@ -36,7 +36,7 @@ def _with_count(df: DataFrame, name: str = "_count") -> DataFrame:
 def customer_rfm(t: ShopTables, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Per customer id of the orders: whole days since the latest order, distinct orders and
     line revenue, each with a 1-5 quintile score (recent, frequent, big spenders score 5)."""
-    lines = order_lines(t["order_item"]).select("placed_order_id", "value_once")
+    lines = order_lines(t.distinct("order_item", "placed_order_id", "quantity", "price")).select("placed_order_id", "value_once")
     orders = t["placed_order"].select(
         F.col("id").alias("placed_order_id"), "customer_id", "time_placed"
     )
@@ -170,7 +170,7 @@ def duplicate_city_names(t: ShopTables) -> DataFrame:
 def duplicate_item_listings(t: ShopTables) -> DataFrame:
     """Item names (ignoring case and spacing) listed under two or more ids: the ids, their
     lowest and highest price, and the order lines pointing at any of them."""
-    per_item_lines = t["order_item"].groupBy("item_id").agg(F.count(F.lit(1)).alias("_lines"))
+    per_item_lines = t.distinct("order_item", "item_id").groupBy("item_id").agg(F.count(F.lit(1)).alias("_lines"))
     items = t["item"].select(
         "id", normalise_name(F.col("item_name")).alias("name"), "price"
     ).join(per_item_lines.withColumnRenamed("item_id", "id"), "id", "left")

@@ -25,7 +25,7 @@ def order_confirmed_totals(t: ShopTables) -> DataFrame:
     value counting each line once and value as the reports weigh it (times confirmations)."""
     conf = order_confirmations(t["order_status"], t["status_catalog"])
     j = conf.join(_orders(t, "customer_id"), "placed_order_id").join(
-        order_lines(t["order_item"]), "placed_order_id", "left"
+        order_lines(t.distinct("order_item", "placed_order_id", "quantity", "price")), "placed_order_id", "left"
     )
     return j.select(
         "placed_order_id",
@@ -47,7 +47,7 @@ def customer_confirmed_spend(t: ShopTables) -> DataFrame:
     conf = order_confirmations(t["order_status"], t["status_catalog"]).select(
         "placed_order_id", F.lit(True).alias("confirmed")
     )
-    lines = order_lines(t["order_item"]).select("placed_order_id", "value_once")
+    lines = order_lines(t.distinct("order_item", "placed_order_id", "quantity", "price")).select("placed_order_id", "value_once")
     j = _orders(t, "customer_id", "time_placed").join(conf, "placed_order_id", "left").join(
         lines, "placed_order_id", "left"
     )
@@ -68,7 +68,7 @@ def customer_confirmed_spend(t: ShopTables) -> DataFrame:
 
 def daily_order_revenue(t: ShopTables) -> DataFrame:
     """Per calendar day of placement: orders, their lines, units and line revenue."""
-    j = _orders(t, "time_placed").join(order_lines(t["order_item"]), "placed_order_id", "left")
+    j = _orders(t, "time_placed").join(order_lines(t.distinct("order_item", "placed_order_id", "quantity", "price")), "placed_order_id", "left")
     return j.groupBy(F.to_date("time_placed").alias("day")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("n_lines"), F.lit(0)).cast("long").alias("lines"),
@@ -81,7 +81,7 @@ def hour_of_week_order_profile(t: ShopTables) -> DataFrame:
     """Orders and mean order value (0 for an order without priced lines) by ISO weekday
     (1 = Monday) and hour of placement."""
     j = _orders(t, "time_placed").join(
-        order_lines(t["order_item"]).select("placed_order_id", "value_once"),
+        order_lines(t.distinct("order_item", "placed_order_id", "quantity", "price")).select("placed_order_id", "value_once"),
         "placed_order_id",
         "left",
     )
@@ -103,7 +103,7 @@ def basket_size_distribution(t: ShopTables) -> DataFrame:
     """Orders per line count (0 for orders without lines), share of all orders and cumulative
     share up to that count."""
     j = _orders(t).join(
-        order_lines(t["order_item"]).select("placed_order_id", "n_lines"), "placed_order_id", "left"
+        order_lines(t.distinct("order_item", "placed_order_id", "quantity", "price")).select("placed_order_id", "n_lines"), "placed_order_id", "left"
     )
     sizes = j.groupBy(F.coalesce("n_lines", F.lit(0)).cast("long").alias("lines")).agg(
         F.count(F.lit(1)).alias("orders")
@@ -124,7 +124,7 @@ def city_revenue_share(t: ShopTables) -> DataFrame:
     """Line revenue per delivery city of the orders (NULL city is one group), the number of
     orders with lines, the share of all revenue, and a rank by revenue (ties by city, NULL
     last)."""
-    j = order_lines(t["order_item"]).join(_orders(t, "delivery_city_id"), "placed_order_id")
+    j = order_lines(t.distinct("order_item", "placed_order_id", "quantity", "price")).join(_orders(t, "delivery_city_id"), "placed_order_id")
     g = j.groupBy("delivery_city_id").agg(
         F.sum("value_once").cast("decimal(20,2)").alias("revenue"),
         F.count(F.lit(1)).alias("orders"),
@@ -146,7 +146,7 @@ def city_revenue_share(t: ShopTables) -> DataFrame:
 def top_items_per_unit(t: ShopTables, k: int = 3) -> DataFrame:
     """The ``k`` items with the most line revenue within each unit of measure (NULL unit is a
     group), ties by item id."""
-    lines = t["order_item"].select("id", "item_id", "price")
+    lines = t.distinct("order_item", "item_id", "price")
     items = t["item"].select(F.col("id").alias("item_id"), "unit_id")
     per_item = lines.groupBy("item_id").agg(
         F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
@@ -160,7 +160,7 @@ def top_items_per_unit(t: ShopTables, k: int = 3) -> DataFrame:
 
 def top_items_per_city(t: ShopTables, k: int = 5) -> DataFrame:
     """The ``k`` items with the most units ordered in each delivery city, ties by item id."""
-    lines = t["order_item"].select("placed_order_id", "item_id", "quantity")
+    lines = t.distinct("order_item", "placed_order_id", "item_id", "quantity")
     orders = _orders(t, "delivery_city_id").where(F.col("delivery_city_id").isNotNull())
     # Units per (order, item) first: one row per pair before the join to orders.
     per_order_item = lines.groupBy("placed_order_id", "item_id").agg(

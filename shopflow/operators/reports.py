@@ -39,7 +39,7 @@ def confirmed_order_values(t: ShopTables) -> DataFrame:
     """Confirmed orders of ``placed_order`` that have lines: placed_order_id, customer_id and
     value (line prices summed over every line x confirmation pair; NULL if all prices are
     NULL)."""
-    lines = order_lines(t["order_item"])
+    lines = order_lines(t.distinct("order_item", "placed_order_id", "quantity", "price"))
     conf = order_confirmations(t["order_status"], t["status_catalog"])
     orders = t["placed_order"].select(F.col("id").alias("placed_order_id"), "customer_id")
     j = lines.join(conf, "placed_order_id").join(orders, "placed_order_id")
@@ -70,7 +70,7 @@ def top_order_customers(
     so a shopper repeats once per kept order; ``distinct=True`` keeps each shopper once."""
     orders = t["placed_order"]
     if basis == "lines":
-        counted = t["order_item"].join(
+        counted = t.distinct("order_item", "placed_order_id").join(
             orders.select(F.col("id").alias("placed_order_id")), "placed_order_id", "left_semi"
         )
     elif basis == "orders":
@@ -145,7 +145,7 @@ def dispatch_by_item(t: ShopTables, require_order: bool = True) -> DataFrame:
             "placed_order_id",
             "left_semi",
         )
-    lines = t["order_item"].select("placed_order_id", "item_id")
+    lines = t.distinct("order_item", "placed_order_id", "item_id")
     j = lines.join(per_order, "placed_order_id")
     return j.groupBy("item_id").agg(
         F.sum("pairs").alias("pairs"),

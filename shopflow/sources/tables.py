@@ -61,6 +61,14 @@ class ShopTables:
     def __getitem__(self, table: str) -> DataFrame:
         return self.get(table)
 
+    def distinct(self, table: str, *columns: str) -> DataFrame:
+        """``id`` and ``columns`` of ``table`` without copies: only these columns are read and
+        compared, so a job that needs a few columns of a wide table shuffles only those."""
+        df = self.raw(table).select("id", *columns)
+        if table in schema.TABLES_WITH_COPIES:
+            df = df.distinct()
+        return df
+
 
 # Columns that identify a row of a table with copies; the long free-text ``details`` of a
 # status event is left out, so it is never shuffled to remove copies.
