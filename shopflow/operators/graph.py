@@ -112,15 +112,22 @@ def item_copurchase_components(t: ShopTables, min_orders: int = 5) -> DataFrame:
 
 
 def item_copurchase_rank(
-    t: ShopTables, damping: float = 0.85, tolerance: float = 1e-12, max_rounds: int = MAX_ROUNDS
+    t: ShopTables,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    max_rounds: int = MAX_ROUNDS,
+    check_every: int = 5,
 ) -> DataFrame:
     """Stationary scores of the damped random walk on the co-purchase graph (edge weight =
     baskets with both items): with chance ``damping`` it follows an edge in proportion to its
-    weight, otherwise (and always from a node without edges) it jumps to a uniform node."""
+    weight, otherwise (and always from a node without edges) it jumps to a uniform node.
+
+    Power iteration: every round is one checkpointed step; every ``check_every`` rounds the
+    total change of the last step is measured, and the walk stops below ``tolerance``."""
     spark = t.spark
     checkpoint_dir(spark)
     together, _, _ = item_pairs(t["order_item"], 1)
-    nodes = t["order_item"].where(F.col("item_id").isNotNull()).select(
+    nodes = t.distinct("order_item", "item_id").where(F.col("item_id").isNotNull()).select(
         F.col("item_id").alias("node")
     ).distinct().checkpoint(eager=True)
     n = nodes.count()
@@ -134,10 +141,12 @@ def item_copurchase_rank(
     moves = directed.join(out_w, "src").select(
         "src", "dst", (F.col("together") / F.col("_out")).alias("p")
     ).checkpoint(eager=True)
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
+    dangling_nodes = nodes.join(
+        out_w.select(F.col("src").alias("node")), "node", "left_anti"
+    ).checkpoint(eager=True)
     score = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        dangling = score.join(has_out, "node", "left").where(F.col("_has_out").isNull()).agg(
+    for round_no in range(1, max_rounds + 1):
+        dangling = score.join(dangling_nodes, "node", "left_semi").agg(
             F.coalesce(F.sum("score"), F.lit(0.0)).alias("_dangling")
         )
         flow = moves.join(score.withColumnRenamed("node", "src"), "src").groupBy(
@@ -150,11 +159,14 @@ def item_copurchase_rank(
                 + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_dangling") / F.lit(n))
             ).alias("score"),
         ).checkpoint(eager=True)
-        delta = nxt.join(score.withColumnRenamed("score", "_old"), "node").agg(
-            F.sum(F.abs(F.col("score") - F.col("_old"))).alias("d")
-        ).first()["d"]
+        done = False
+        if round_no % check_every == 0:
+            delta = nxt.join(score.withColumnRenamed("score", "_old"), "node").agg(
+                F.sum(F.abs(F.col("score") - F.col("_old"))).alias("d")
+            ).first()["d"]
+            done = delta is not None and delta < tolerance
         score = nxt
-        if delta is not None and delta < tolerance:
+        if done:
             break
     total = score.agg(F.sum("score").alias("_sum"))
     score = _constant_join(score, total).select("node", (F.col("score") / F.col("_sum")).alias("score"))
