@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and partition counts from
@@ -35,8 +37,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage (dense numbering, iterative graph jobs) or keep streaming state write
-    there.  The folder must be on storage every executor can reach; it is never replaced by a
-    machine-local temporary folder.
+    there.  On a cluster the folder must be named and on storage every executor can reach; only
+    a local-mode session without one gets a fresh scratch folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,8 +46,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
+            )
+        # A single-machine session has no shared storage to name; its own scratch folder
+        # serves every task.
+        configured = tempfile.mkdtemp(prefix="shopflow-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
