@@ -464,6 +464,14 @@ def box_tables(packed: DataFrame, first_box_id: int = 1, first_content_id: int =
     return box, contents
 
 
+def write_boxes(packed: DataFrame, folder: str, first_box_id: int = 1, first_content_id: int = 1) -> None:
+    """Write packed boxes as the ``box`` and ``item_in_box`` tables (one content row per box)
+    under ``folder``."""
+    box, contents = box_tables(packed, first_box_id, first_content_id)
+    box.write.parquet(f"{folder.rstrip('/')}/box.parquet")
+    contents.write.parquet(f"{folder.rstrip('/')}/item_in_box.parquet")
+
+
 def _job(fn, **kwargs):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         return fn(ShopTables(spark, folder), **kwargs)

@@ -156,3 +156,13 @@ def test_get_or_create_units_numbers_new_names(spark):
     got = {r["item_id"]: (r["unit_name"], r["unit_id"]) for r in mapping.collect()}
     assert got == {1: ("lt", 3), 2: ("u99", 4), 4: ("u7", 5), 5: ("u99", 4), 6: ("kg", 1)}
     assert sorted((r["id"], r["unit_name"]) for r in new.collect()) == [(4, "u99"), (5, "u7")]
+
+
+def test_boxes_written_as_two_tables(spark, sf0001, scratch_dir):
+    t = ShopTables(spark, sf0001)
+    packed = b.pack_boxes(t["order_status"], t["delivery"], t["order_item"], t["employee"])
+    b.write_boxes(packed, scratch_dir)
+    box = spark.read.parquet(f"{scratch_dir}/box.parquet")
+    contents = spark.read.parquet(f"{scratch_dir}/item_in_box.parquet")
+    assert box.count() == contents.count() == packed.count()
+    assert contents.join(box.select(F.col("id").alias("box_id")), "box_id", "left_anti").count() == 0
