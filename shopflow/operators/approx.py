@@ -3,14 +3,14 @@ heavy-hitter items and a reproducible stratified sample of orders."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.keyed_random import keyed_uniform
 from shopflow.functions.timecols import micros_between
 from shopflow.operators.order_facts import confirmation_events
-from shopflow.operators.sampling import _constant_join
-from shopflow.sources.tables import ShopTables
+from shopflow.operators.sampling import attach_one_row
+from shopflow.sources.tables import ShopTables, table_job
 
 EXACT_BELOW = 200  # cities whose sketch estimate is at most this are counted exactly
 
@@ -77,7 +77,7 @@ def approx_heavy_hitter_items(t: ShopTables, share: float = 0.01) -> DataFrame:
     lines = t.distinct("order_item", "item_id")
     per_item = lines.groupBy("item_id").agg(F.count(F.lit(1)).alias("lines"))
     total = lines.agg(F.count(F.lit(1)).alias("_n"))
-    j = _constant_join(per_item, total)
+    j = attach_one_row(per_item, total)
     return j.where(F.col("lines") > F.col("_n") * F.lit(share)).select("item_id", "lines")
 
 
@@ -89,13 +89,7 @@ def stratified_order_sample(t: ShopTables, fraction: float = 0.01, seed: int = 4
     return orders.where(keyed_uniform(seed, "order_sample", "id") < F.lit(fraction))
 
 
-def _job(fn):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(ShopTables(spark, folder))
-
-    job.__name__ = f"{fn.__name__}_job"
-    job.__doc__ = f"Run :func:`{fn.__name__}` over the tables in ``folder``."
-    return job
+_job = table_job
 
 
 approx_distinct_customers_by_city_job = _job(approx_distinct_customers_by_city)

@@ -26,7 +26,7 @@ from shopflow.functions.timecols import (
 )
 from shopflow.operators.ranking import positions
 from shopflow.operators.sampling import (
-    _constant_join,
+    attach_one_row,
     inverse_rate_chances,
     pick_by_chance,
     pick_uniform,
@@ -340,7 +340,7 @@ def allocate_order_units(orders: DataFrame, m: int = 5, seed: int = DEFAULT_SEED
         raise ValueError("the mean number of units must be at least 1")
     ids = orders.select(F.col("id").alias("placed_order_id")).distinct()
     numbered = positions(ids, [F.asc("placed_order_id")], name="_n")
-    numbered = _constant_join(numbered, ids.agg(F.count(F.lit(1)).alias("_count")))
+    numbered = attach_one_row(numbered, ids.agg(F.count(F.lit(1)).alias("_count")))
     odd = (F.col("_count") % 2) == 1
     rank = F.when(odd, F.col("_n") - 2).otherwise(F.col("_n") - 1)  # 0-based within pairs
     pair = F.floor(rank / 2).cast("long")

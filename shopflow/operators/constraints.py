@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import schema
-from shopflow.sources.tables import ShopTables, table_path
+from shopflow.sources.tables import ShopTables, table_job, table_path
 
 CHECK_COLUMNS = ["table_name", "check_name", "column_name", "row_id", "detail"]
 
@@ -186,13 +186,7 @@ def write_if_valid(t: ShopTables, out_folder: str, tables: list[str] | None = No
     return findings
 
 
-def _job(fn):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(ShopTables(spark, folder))
-
-    job.__name__ = f"{fn.__name__}_job"
-    job.__doc__ = f"Run :func:`{fn.__name__}` over the tables in ``folder``."
-    return job
+_job = table_job
 
 
 check_not_null_job = _job(check_not_null)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.text import (
@@ -22,7 +22,7 @@ from shopflow.functions.text import (
 from shopflow.functions.timecols import MICROS_PER_DAY, micros_between, ts_literal
 from shopflow.operators.order_facts import order_lines
 from shopflow.operators.ranking import positions
-from shopflow.sources.tables import ShopTables
+from shopflow.sources.tables import ShopTables, table_job
 
 AS_OF = dt.datetime(2026, 12, 1)
 
@@ -219,13 +219,7 @@ def resolve_city_by_name(t: ShopTables) -> DataFrame:
     )
 
 
-def _job(fn):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(ShopTables(spark, folder))
-
-    job.__name__ = f"{fn.__name__}_job"
-    job.__doc__ = f"Run :func:`{fn.__name__}` over the tables in ``folder``."
-    return job
+_job = table_job
 
 
 customer_rfm_job = _job(customer_rfm)

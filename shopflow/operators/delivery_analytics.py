@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow import schema
 from shopflow.functions.timecols import big_sum, mean_half_away, micros_between, ts_literal
-from shopflow.sources.tables import ShopTables
+from shopflow.sources.tables import ShopTables, table_job
 
 AS_OF = dt.datetime(2026, 12, 1)
 
@@ -202,13 +202,7 @@ def replacement_rate_by_item(t: ShopTables) -> DataFrame:
     )
 
 
-def _job(fn):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(ShopTables(spark, folder))
-
-    job.__name__ = f"{fn.__name__}_job"
-    job.__doc__ = f"Run :func:`{fn.__name__}` over the tables in ``folder``."
-    return job
+_job = table_job
 
 
 late_delivery_rate_by_city_job = _job(late_delivery_rate_by_city)

@@ -12,14 +12,14 @@ at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.text import digits_only, normalise_email
 from shopflow.operators.ranking import positions
-from shopflow.operators.sampling import _constant_join
+from shopflow.operators.sampling import attach_one_row
 from shopflow.session import checkpoint_dir
-from shopflow.sources.tables import ShopTables
+from shopflow.sources.tables import ShopTables, table_job
 
 MAX_ROUNDS = 200
 
@@ -54,7 +54,7 @@ def item_pair_cooccurrence(t: ShopTables, min_orders: int = 20) -> DataFrame:
     together, support, n = item_pairs(t["order_item"], min_orders)
     sa = support.select(F.col("item_id").alias("item_a"), F.col("baskets").alias("_sa"))
     sb = support.select(F.col("item_id").alias("item_b"), F.col("baskets").alias("_sb"))
-    j = _constant_join(together.join(sa, "item_a").join(sb, "item_b"), n)
+    j = attach_one_row(together.join(sa, "item_a").join(sb, "item_b"), n)
     tog = F.col("together").cast("double")
     return j.select(
         "item_a",
@@ -152,7 +152,7 @@ def item_copurchase_rank(
         flow = moves.join(score.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
-        nxt = _constant_join(nodes.join(flow, "node", "left"), dangling).select(
+        nxt = attach_one_row(nodes.join(flow, "node", "left"), dangling).select(
             "node",
             (
                 F.lit((1.0 - damping) / n)
@@ -169,7 +169,7 @@ def item_copurchase_rank(
         if done:
             break
     total = score.agg(F.sum("score").alias("_sum"))
-    score = _constant_join(score, total).select("node", (F.col("score") / F.col("_sum")).alias("score"))
+    score = attach_one_row(score, total).select("node", (F.col("score") / F.col("_sum")).alias("score"))
     ranked = positions(score, [F.desc("score"), F.asc("node")], name="rank")
     return ranked.select(F.col("node").alias("item_id"), "score", "rank")
 
@@ -210,13 +210,7 @@ def shopper_identity_components(t: ShopTables) -> DataFrame:
     )
 
 
-def _job(fn):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(ShopTables(spark, folder))
-
-    job.__name__ = f"{fn.__name__}_job"
-    job.__doc__ = f"Run :func:`{fn.__name__}` over the tables in ``folder``."
-    return job
+_job = table_job
 
 
 item_pair_cooccurrence_job = _job(item_pair_cooccurrence)

@@ -8,12 +8,12 @@ cities or items cost one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators.order_facts import order_confirmations, order_lines
 from shopflow.operators.ranking import positions
-from shopflow.sources.tables import ShopTables
+from shopflow.sources.tables import ShopTables, table_job
 
 
 def _orders(t: ShopTables, *cols: str) -> DataFrame:
@@ -193,13 +193,7 @@ def line_price_audit(t: ShopTables) -> DataFrame:
     )
 
 
-def _job(fn):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(ShopTables(spark, folder))
-
-    job.__name__ = f"{fn.__name__}_job"
-    job.__doc__ = f"Run :func:`{fn.__name__}` over the tables in ``folder``."
-    return job
+_job = table_job
 
 
 order_confirmed_totals_job = _job(order_confirmed_totals)

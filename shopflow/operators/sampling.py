@@ -38,7 +38,7 @@ PROPORTIONAL_LIMIT = 100_000  # beyond this many candidates the inverse-rate lim
 _NEG = -1.0e6  # stands for log(0) in sums of logarithms
 
 
-def _constant_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame to every row (broadcast; one row)."""
     return (
         df.withColumn("_one", F.lit(1))
@@ -62,7 +62,7 @@ def pick_uniform(
     candidates the candidate columns are NULL."""
     indexed = positions(candidates, candidate_order, name="_pick", start=0)
     n = candidates.agg(F.count(F.lit(1)).alias("_n"))
-    drawn = _constant_join(rows, n).withColumn(
+    drawn = attach_one_row(rows, n).withColumn(
         "_pick", F.floor(keyed_uniform(seed, salt, *row_keys) * F.col("_n")).cast("long")
     )
     return drawn.join(indexed, "_pick", "left").drop("_pick", "_n")
@@ -107,7 +107,7 @@ def pick_weighted(
     total = cands.agg(F.sum(weight).cast("long").alias("_total")).withColumn(
         "_width", F.greatest(F.ceil(F.col("_total") / F.lit(buckets)), F.lit(1)).cast("long")
     )
-    cum = _constant_join(cum, total.select("_width"))
+    cum = attach_one_row(cum, total.select("_width"))
     spans = cum.withColumn(
         "_bucket",
         F.explode(
@@ -116,7 +116,7 @@ def pick_weighted(
             )
         ),
     ).drop("_width")
-    drawn = _constant_join(rows, total).withColumn(
+    drawn = attach_one_row(rows, total).withColumn(
         "_v", F.floor(keyed_uniform(seed, salt, *row_keys) * F.col("_total")).cast("long")
     ).withColumn("_bucket", F.expr("_v div _width"))
     hit = drawn.join(spans, "_bucket", "left").where(
@@ -187,7 +187,7 @@ def inverse_rate_chances(cands: DataFrame, key: str, rate: str) -> DataFrame:
 
     per = _grid_integrals(cands.select(key, rate), key, 0.0, stop, log_s, log_s, density)
     norm = per.agg(F.sum("_p").alias("_sum"))
-    return _constant_join(per, norm).select(key, (F.col("_p") / F.col("_sum")).alias("chance"))
+    return attach_one_row(per, norm).select(key, (F.col("_p") / F.col("_sum")).alias("chance"))
 
 
 def price_bias_chances(cands: DataFrame, key: str, price: str, bias: float = 0.003) -> DataFrame:
@@ -217,7 +217,7 @@ def price_bias_chances(cands: DataFrame, key: str, price: str, bias: float = 0.0
     ).join(prices, price)
     norm = per_price.agg(F.sum(F.col("_p") * F.col("_m")).alias("_sum"))
     out = cands.select(key, price).join(per_price.select(price, "_p"), price)
-    return _constant_join(out, norm).select(key, (F.col("_p") / F.col("_sum")).alias("chance"))
+    return attach_one_row(out, norm).select(key, (F.col("_p") / F.col("_sum")).alias("chance"))
 
 
 def scaled_max_chances(cands: DataFrame, key: str, weight: str) -> DataFrame:

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow import schema
 from shopflow.functions.timecols import MICROS_PER_HOUR, micros_between, ts_literal
 from shopflow.operators.order_facts import status_ids_named
-from shopflow.sources.tables import ShopTables
+from shopflow.sources.tables import ShopTables, table_job
 
 AS_OF = dt.datetime(2026, 12, 1)
 PAST_POINT = dt.datetime(2026, 9, 1)
@@ -217,13 +217,7 @@ def write_deduplicated_status(df: DataFrame, path: str) -> None:
     df.drop("copies").write.mode("overwrite").parquet(path)
 
 
-def _job(fn):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(ShopTables(spark, folder))
-
-    job.__name__ = f"{fn.__name__}_job"
-    job.__doc__ = f"Run :func:`{fn.__name__}` over the tables in ``folder``."
-    return job
+_job = table_job
 
 
 current_order_status_job = _job(current_order_status)

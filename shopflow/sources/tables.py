@@ -95,3 +95,14 @@ def one_per_id(df: DataFrame, key: str = "id") -> DataFrame:
     before the shuffle and even an id with very many copies costs one row per task.
     """
     return df.dropDuplicates([key])
+
+
+def table_job(fn):
+    """Wrap ``fn(tables)`` as ``job(spark, folder)``, reading the tables from ``folder``."""
+
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return fn(ShopTables(spark, folder))
+
+    job.__name__ = f"{fn.__name__}_job"
+    job.__doc__ = f"Run :func:`{fn.__name__}` over the tables in ``folder``."
+    return job
