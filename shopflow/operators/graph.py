@@ -114,7 +114,7 @@ def item_copurchase_components(t: ShopTables, min_orders: int = 5) -> DataFrame:
 def item_copurchase_rank(
     t: ShopTables,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-9,
     max_rounds: int = MAX_ROUNDS,
     check_every: int = 5,
 ) -> DataFrame:

@@ -33,7 +33,8 @@ from shopflow.session import checkpoint_dir
 
 WEIGHT_SCALE = float(1 << 40)  # chances become integer weights summing to about 2**40
 BUCKETS = 1 << 16
-GRID_POINTS = 4096
+GRID_POINTS = 2048
+COARSE_POINTS = 64
 PROPORTIONAL_LIMIT = 100_000  # beyond this many candidates the inverse-rate limit law is used
 _NEG = -1.0e6  # stands for log(0) in sums of logarithms
 
@@ -159,6 +160,17 @@ def _grid_integrals(
     return terms.groupBy(key).agg(F.sum("_t").alias("_p"))
 
 
+def _negligible_after(cands: DataFrame, start: float, stop: float, log_survival) -> float:
+    """The first point of a coarse grid over [start, stop] where the chance that no candidate
+    has scored yet is below e^-745 (zero in double precision); ``stop`` if there is none."""
+    h = (stop - start) / COARSE_POINTS
+    k = F.explode(F.sequence(F.lit(1), F.lit(COARSE_POINTS))).alias("_k")
+    grid = cands.select("*", k).withColumn("_x", F.lit(start) + F.col("_k") * F.lit(h))
+    lg = grid.groupBy("_k").agg(F.sum(log_survival(F.col("_x"))).alias("_lg"))
+    first = lg.where(F.col("_lg") < -745.0).agg(F.min("_k")).first()[0]
+    return stop if first is None else start + first * h
+
+
 def _as_weights(chances: DataFrame) -> DataFrame:
     return chances.withColumn("_w", F.round(F.col("chance") * F.lit(WEIGHT_SCALE)).cast("long"))
 
@@ -212,8 +224,11 @@ def price_bias_chances(cands: DataFrame, key: str, price: str, bias: float = 0.0
     def density(x: Column) -> Column:
         return F.when((x >= c) & (x < c + 1.0), F.lit(1.0)).otherwise(F.lit(0.0))
 
+    # The least score is below start + 1; a coarse pass finds where the chance that it is still
+    # higher becomes negligible, and the fine grid covers only the range up to there.
+    stop = _negligible_after(prices.select(price, "_m"), start, start + 1.0, log_all)
     per_price = _grid_integrals(
-        prices.select(price, "_m"), price, start, start + 1.0, log_all, log_one, density
+        prices.select(price, "_m"), price, start, stop, log_all, log_one, density
     ).join(prices, price)
     norm = per_price.agg(F.sum(F.col("_p") * F.col("_m")).alias("_sum"))
     out = cands.select(key, price).join(per_price.select(price, "_p"), price)

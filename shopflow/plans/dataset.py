@@ -32,6 +32,12 @@ def _numbered(df: DataFrame, order: list, start: int) -> DataFrame:
     return positions(df, order, name="id", start=start)
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """Materialise a generated table in the checkpoint folder: later tables join it, and the
+    random draws behind it are evaluated once."""
+    return df.checkpoint(eager=True)
+
+
 def _generate(
     t: ShopTables,
     n_customers: int,
@@ -47,19 +53,21 @@ def _generate(
     box_number: int,
 ) -> dict[str, DataFrame]:
     spark = t.spark
-    customers = b.build_customers(t, n_customers, seed, as_of, first_id=start["shopper"])
+    customers = _kept(b.build_customers(t, n_customers, seed, as_of, first_id=start["shopper"]))
     items, units = b.build_items(t, n_items, seed, first_id=start["item"], first_unit_id=start["unit"])
+    items, units = _kept(items), _kept(units)
     pool = customers
     if existing_customers is not None:
         old = b.order_rates(ShopTables.from_frames(spark, {"shopper": existing_customers}), seed)
         pool = pool.unionByName(old.select(*pool.columns))
     pool = pool.where(F.col("delivery_city_id").isNotNull() & F.col("delivery_address").isNotNull())
-    employees = b.build_employees(t, 10, seed, fix_defects, first_id=start["employee"])
-    orders = b.build_orders(t, n_orders, seed, as_of, customers=pool, first_id=start["placed_order"])
+    employees = _kept(b.build_employees(t, 10, seed, fix_defects, first_id=start["employee"]))
+    orders = _kept(b.build_orders(t, n_orders, seed, as_of, customers=pool, first_id=start["placed_order"]))
     history = b.expand_status_history(orders, seed, as_of)
     order_status = _numbered(
         history, [F.asc("placed_order_id"), F.asc("seq")], start["order_status"]
     ).select("id", "placed_order_id", "status_catalog_id", "status_time", F.lit(None).cast("string").alias("details"))
+    order_status = _kept(order_status)
     if fix_defects or existing_employees is not None:
         staff = employees if existing_employees is None else existing_employees.unionByName(employees)
     else:
@@ -68,13 +76,16 @@ def _generate(
     delivery = _numbered(
         deliveries, [F.asc("delivery_time_planned"), F.asc("placed_order_id")], start["delivery"]
     ).select("id", "delivery_time_planned", "delivery_time_actual", "notes", "placed_order_id", "employee_id")
+    delivery = _kept(delivery)
     lines = b.expand_order_lines(orders, items, avg_units, seed)
-    order_item = _numbered(lines, [F.asc("placed_order_id"), F.asc("line")], start["order_item"]).select(
-        "id", "placed_order_id", "item_id", "quantity", "price"
+    order_item = _kept(
+        _numbered(lines, [F.asc("placed_order_id"), F.asc("line")], start["order_item"]).select(
+            "id", "placed_order_id", "item_id", "quantity", "price"
+        )
     )
     all_staff = employees if existing_employees is None else existing_employees.unionByName(employees)
     packed = b.pack_boxes(order_status, delivery, order_item, all_staff, seed, first_number=box_number)
-    box, item_in_box = b.box_tables(packed, start["box"], start["item_in_box"])
+    box, item_in_box = b.box_tables(_kept(packed), start["box"], start["item_in_box"])
     return {
         "unit": units,
         "item": items,
