@@ -166,3 +166,22 @@ def test_boxes_written_as_two_tables(spark, sf0001, scratch_dir):
     contents = spark.read.parquet(f"{scratch_dir}/item_in_box.parquet")
     assert box.count() == contents.count() == packed.count()
     assert contents.join(box.select(F.col("id").alias("box_id")), "box_id", "left_anti").count() == 0
+
+
+def test_price_bias_chances_match_simulation_on_a_catalogue(spark):
+    # A made-up catalogue of 300 items with cent prices from 0.10 to 100.00, some repeated.
+    rng = np.random.default_rng(5)
+    prices = np.round(rng.uniform(0.10, 100.00, 300), 2)
+    prices[:20] = prices[20:40]
+    df = spark.createDataFrame([(i, float(p)) for i, p in enumerate(prices)], "id long, price double")
+    ch = dict(sm.price_bias_chances(df, "id", "price").toPandas().values.tolist())
+    n = 200_000
+    winners = np.empty(n, dtype=int)
+    for s in range(0, n, 20_000):
+        winners[s : s + 20_000] = (rng.random((20_000, len(prices))) + 0.003 * prices).argmin(1)
+    freq = np.bincount(winners, minlength=len(prices)) / n
+    # Compare by price decile: sums of chances against sums of frequencies.
+    order = np.argsort(prices)
+    for group in np.array_split(order, 10):
+        p = sum(ch[i] for i in group)
+        assert abs(freq[group].sum() - p) < 4 * sm.expected_standard_error(p, n) + 1e-3
