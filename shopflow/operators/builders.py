@@ -513,7 +513,8 @@ def expand_status_history_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_deliveries_job(spark: SparkSession, folder: str) -> DataFrame:
     t = ShopTables(spark, folder)
-    return build_deliveries(t["order_status"], t["employee"])
+    # Earliest transit and delivered times do not change with copies of a status row.
+    return build_deliveries(t.raw("order_status"), t["employee"])
 
 
 def allocate_order_units_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -531,7 +532,8 @@ def expand_order_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_boxes_job(spark: SparkSession, folder: str) -> DataFrame:
     t = ShopTables(spark, folder)
-    return pack_boxes(t["order_status"], t["delivery"], t["order_item"], t["employee"])
+    # Orders in transit are taken once and lines once by id inside pack_boxes.
+    return pack_boxes(t.raw("order_status"), t["delivery"], t.raw("order_item"), t["employee"])
 
 
 def assign_uniform_job(spark: SparkSession, folder: str) -> DataFrame:

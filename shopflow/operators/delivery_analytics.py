@@ -49,7 +49,8 @@ def stuck_in_transit(t: ShopTables, as_of: dt.datetime = AS_OF) -> DataFrame:
     d = t["delivery"].where(
         F.col("delivery_time_actual").isNull() & (F.col("delivery_time_planned") < clock)
     )
-    delivered = t["order_status"].where(
+    # Only the existence of a delivered event matters, so copies need not be removed.
+    delivered = t.raw("order_status").where(
         (F.col("status_catalog_id") == schema.DELIVERED) & (F.col("status_time") <= clock)
     ).select("placed_order_id")
     j = d.join(delivered, "placed_order_id", "left_anti")

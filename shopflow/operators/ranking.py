@@ -8,8 +8,9 @@ and the final numbering, ``offset of the partition + place within it``.  Only th
 counts, whose size is the number of partitions, are broadcast.
 
 ``first_k`` keeps the first k rows of an order.  A k up to ``local_limit`` uses Spark's
-take-ordered plan (each task keeps at most k rows); a larger k, which grows with the data,
-numbers the rows with ``positions`` and filters, so no task holds more than its own partition.
+take-ordered plan (each task keeps at most k rows and one task merges those); a larger k,
+which grows with the data, numbers the rows with ``positions`` and filters, so no task holds
+more than its own partition.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from shopflow.session import checkpoint_dir
 
 _LOCAL_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row's place in 33 low bits
-DEFAULT_LOCAL_LIMIT = 100_000
+DEFAULT_LOCAL_LIMIT = 10_000
 
 
 def positions(

@@ -85,7 +85,9 @@ def order_funnel_counts(t: ShopTables) -> DataFrame:
 def stage_durations(t: ShopTables) -> DataFrame:
     """Per order with events: microseconds from placed to confirmed, confirmed to in transit
     and in transit to delivered, from the earliest event of each status; negatives kept."""
-    ev = t["order_status"]
+    # Earliest times are the same with or without copies of a row, so the stored rows are
+    # aggregated directly, without a shuffle to remove copies first.
+    ev = t.raw("order_status")
     firsts = ev.groupBy("placed_order_id").agg(
         *[
             F.min(F.when(F.col("status_catalog_id") == s, F.col("status_time"))).alias(f"t{s}")
@@ -163,7 +165,8 @@ def unconfirmed_order_backlog(t: ShopTables, as_of: dt.datetime = AS_OF) -> Data
     """Orders placed more than five hours before ``as_of`` with no confirmation at or before
     it: age in whole hours and the status of the latest event up to ``as_of``."""
     clock = ts_literal(as_of)
-    ev = t["order_status"].where(F.col("status_time") <= clock)
+    # Existence and latest event do not change with copies: stored rows are used as they are.
+    ev = t.raw("order_status").where(F.col("status_time") <= clock)
     confirmed = ev.join(
         status_ids_named(t["status_catalog"], schema.CONFIRMED_NAME), "status_catalog_id", "left_semi"
     ).select("placed_order_id")
@@ -189,7 +192,10 @@ def unconfirmed_order_backlog(t: ShopTables, as_of: dt.datetime = AS_OF) -> Data
 def order_status_as_of(t: ShopTables, at: dt.datetime = PAST_POINT) -> DataFrame:
     """The status every order placed by ``at`` had at that moment (NULL if none yet)."""
     clock = ts_literal(at)
-    latest = _latest(t["order_status"].where(F.col("status_time") <= clock))
+    # The latest event does not change with copies: stored rows are used as they are.
+    latest = t.raw("order_status").where(F.col("status_time") <= clock).groupBy(
+        "placed_order_id"
+    ).agg(F.max(F.struct("status_time", "status_catalog_id", "id")).alias("_last"))
     orders = t["placed_order"].where(F.col("time_placed") <= clock).select(
         F.col("id").alias("placed_order_id")
     )
