@@ -77,3 +77,31 @@ def assign_surrogate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def get_or_create_units_job(spark: SparkSession, folder: str) -> DataFrame:
     return get_or_create_units(ShopTables(spark, folder))[0]
+
+
+# Reference SQL (DuckDB dialect) over the business tables registered as views under their
+# names; tests compare each job with its statement.
+
+STATUS_SURROGATE_KEYS_SQL = """
+WITH os AS (SELECT DISTINCT id, placed_order_id, status_catalog_id, status_time FROM order_status)
+SELECT id, row_number() OVER (ORDER BY status_time, placed_order_id, status_catalog_id, id) AS new_id
+FROM os
+"""
+
+GET_OR_CREATE_UNITS_SQL = """
+WITH named AS (
+    SELECT i.id AS item_id, COALESCE(u.unit_name, 'u' || CAST(i.unit_id AS VARCHAR)) AS unit_name
+    FROM item i LEFT JOIN unit u ON u.id = i.unit_id
+    WHERE i.unit_id IS NOT NULL),
+existing AS (SELECT unit_name, MIN(id) AS unit_id FROM unit GROUP BY unit_name),
+new_names AS (
+    SELECT unit_name, MIN(item_id) AS first_item FROM named
+    WHERE unit_name NOT IN (SELECT unit_name FROM unit) GROUP BY unit_name),
+numbered AS (
+    SELECT unit_name,
+           COALESCE((SELECT MAX(id) FROM unit), 0)
+             + row_number() OVER (ORDER BY first_item, unit_name) AS unit_id
+    FROM new_names),
+all_ids AS (SELECT unit_name, unit_id FROM existing UNION ALL SELECT unit_name, unit_id FROM numbered)
+SELECT n.item_id, n.unit_name, a.unit_id FROM named n LEFT JOIN all_ids a ON a.unit_name = n.unit_name
+"""

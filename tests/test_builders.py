@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators import builders as b
 from shopflow.operators import keys
 from shopflow.operators import sampling as sm
 from shopflow.sources.tables import ShopTables
+from tests.oracle import assert_matches_sql
 
 AS_OF = dt.datetime(2026, 12, 1)
 
@@ -185,3 +187,11 @@ def test_price_bias_chances_match_simulation_on_a_catalogue(spark):
     for group in np.array_split(order, 10):
         p = sum(ch[i] for i in group)
         assert abs(freq[group].sum() - p) < 4 * sm.expected_standard_error(p, n) + 1e-3
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_keys_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    t = ShopTables(spark, folder)
+    assert_matches_sql(keys.status_surrogate_keys(t), keys.STATUS_SURROGATE_KEYS_SQL, folder)
+    assert_matches_sql(keys.get_or_create_units(t)[0], keys.GET_OR_CREATE_UNITS_SQL, folder)
