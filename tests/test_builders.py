@@ -195,3 +195,12 @@ def test_keys_match_sql(spark, request, which):
     t = ShopTables(spark, folder)
     assert_matches_sql(keys.status_surrogate_keys(t), keys.STATUS_SURROGATE_KEYS_SQL, folder)
     assert_matches_sql(keys.get_or_create_units(t)[0], keys.GET_OR_CREATE_UNITS_SQL, folder)
+
+
+def test_scaled_max_edge_weights(spark):
+    null_wins = spark.createDataFrame([(1, 5.0), (2, None), (3, 9.0)], "id long, w double")
+    assert dict(sm.scaled_max_chances(null_wins, "id", "w").toPandas().values.tolist()) == {1: 0.0, 2: 1.0, 3: 0.0}
+    zeros = spark.createDataFrame([(1, 0.0), (2, 4.0)], "id long, w double")
+    assert dict(sm.scaled_max_chances(zeros, "id", "w").toPandas().values.tolist()) == {1: 0.0, 2: 1.0}
+    one = spark.createDataFrame([(9, 3.0)], "id long, w double")
+    assert dict(sm.scaled_max_chances(one, "id", "w").toPandas().values.tolist()) == {9: 1.0}
