@@ -191,8 +191,8 @@ def build_employees(
     first_id: int = 1,
 ) -> DataFrame:
     """``n`` employees ``id`` 1..n with codes ``EMP_C<i>``.  By default the columns keep the
-    rotated order of the original loader (code column holds the first name, first name the
-    surname, surname the code); ``fix_defects=True`` writes them aligned."""
+    rotated order the shop's generator has always written (the code column holds the first
+    name, first name the surname, surname the code); ``fix_defects=True`` aligns them."""
     shoppers = t["shopper"]
     rows = t.spark.range(first_id, first_id + n)
     rows = _pick(rows, _vocabulary(shoppers, F.col("first_name"), "f"), "f", seed, "employee_first")

@@ -196,7 +196,7 @@ check_type_bounds_job = _job(check_type_bounds)
 validate_dataset_job = _job(validate_dataset)
 
 
-# Reference SQL (DuckDB dialect) over the business tables registered as views under their
+# The same answers stated in SQL (DuckDB dialect) over the business tables registered as views under their
 # names.  The statements are spelled out per table from the declared schema; tests compare each
 # check with its statement.
 

@@ -232,8 +232,8 @@ repair_rotated_employees_job = _job(repair_rotated_employees)
 resolve_city_by_name_job = _job(resolve_city_by_name)
 
 
-# Reference SQL (DuckDB dialect) over the business tables registered as views under their
-# names; tests compare each job with its statement.
+# The same answers stated in SQL (DuckDB dialect) over the business tables registered as views
+# under their names; tests compare each job with its statement.
 
 CUSTOMER_RFM_SQL = """
 WITH oi AS (SELECT DISTINCT * FROM order_item),

@@ -215,8 +215,8 @@ shipment_reconciliation_job = _job(shipment_reconciliation)
 replacement_rate_by_item_job = _job(replacement_rate_by_item)
 
 
-# Reference SQL (DuckDB dialect) over the business tables registered as views under their
-# names; tests compare each job with its statement.
+# The same answers stated in SQL (DuckDB dialect) over the business tables registered as views
+# under their names; tests compare each job with its statement.
 
 LATE_DELIVERY_RATE_BY_CITY_SQL = """
 WITH c AS (

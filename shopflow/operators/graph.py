@@ -219,8 +219,8 @@ item_copurchase_rank_job = _job(item_copurchase_rank)
 shopper_identity_components_job = _job(shopper_identity_components)
 
 
-# Reference SQL (DuckDB dialect) over the business tables registered as views under their
-# names; tests compare each job with its statement.
+# The same answers stated in SQL (DuckDB dialect) over the business tables registered as views
+# under their names; tests compare each job with its statement.
 
 ITEM_PAIR_COOCCURRENCE_SQL = """
 WITH b AS (SELECT DISTINCT placed_order_id, item_id FROM order_item WHERE item_id IS NOT NULL),

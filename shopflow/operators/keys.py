@@ -79,8 +79,8 @@ def get_or_create_units_job(spark: SparkSession, folder: str) -> DataFrame:
     return get_or_create_units(ShopTables(spark, folder))[0]
 
 
-# Reference SQL (DuckDB dialect) over the business tables registered as views under their
-# names; tests compare each job with its statement.
+# The same answers stated in SQL (DuckDB dialect) over the business tables registered as views
+# under their names; tests compare each job with its statement.
 
 STATUS_SURROGATE_KEYS_SQL = """
 WITH os AS (SELECT DISTINCT id, placed_order_id, status_catalog_id, status_time FROM order_status)

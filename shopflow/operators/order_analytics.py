@@ -207,8 +207,8 @@ top_items_per_city_job = _job(top_items_per_city)
 line_price_audit_job = _job(line_price_audit)
 
 
-# Reference SQL (DuckDB dialect) over the business tables registered as views under their
-# names; tests compare each job with its statement.
+# The same answers stated in SQL (DuckDB dialect) over the business tables registered as views
+# under their names; tests compare each job with its statement.
 
 ORDER_CONFIRMED_TOTALS_SQL = """
 WITH os AS (SELECT DISTINCT * FROM order_status),

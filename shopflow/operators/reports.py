@@ -220,9 +220,9 @@ def slowest_items_job(spark: SparkSession, folder: str) -> DataFrame:
     return slowest_items(ShopTables(spark, folder))
 
 
-# Reference SQL (DuckDB dialect) over the business tables registered as views under their
-# names.  Each states its report the literal way, pairing rows with joins; the Spark plans above
-# compute the same numbers from per-order sums.  Tests compare the two.
+# The same answers stated in SQL (DuckDB dialect) over the business tables registered as views
+# under their names.  Each states its report the literal way, pairing rows with joins; the Spark
+# plans above compute the same numbers from per-order sums.  Tests compare the two.
 
 TOP_ORDER_CUSTOMERS_SQL = """
 WITH oi AS (SELECT DISTINCT * FROM order_item),

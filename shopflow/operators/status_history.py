@@ -235,8 +235,8 @@ order_status_as_of_job = _job(order_status_as_of)
 dedupe_status_events_job = _job(dedupe_status_events)
 
 
-# Reference SQL (DuckDB dialect) over the business tables registered as views under their
-# names; tests compare each job with its statement.
+# The same answers stated in SQL (DuckDB dialect) over the business tables registered as views
+# under their names; tests compare each job with its statement.
 
 CURRENT_ORDER_STATUS_SQL = """
 WITH os AS (SELECT DISTINCT * FROM order_status),

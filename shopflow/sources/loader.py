@@ -2,8 +2,8 @@
 
 A row is accepted when its id is not NULL, its required columns are filled, its text fits the
 declared lengths and its decimals their types, and every non-NULL reference names an accepted
-parent row.  Of rows repeated with one id, the first copy in file order is judged and later
-copies are rejected.  Tables are judged parents first, so a rejected parent rejects its
+parent row.  Of rows repeated with one id, the first copy in file order is screened and later
+copies are rejected.  Tables are screened parents first, so a rejected parent rejects its
 children, and theirs, in one pass.  Accepted rows, the quarantine (table, id, reason) and a
 completion marker are written into a new run folder; readers use the newest complete run.
 """
@@ -40,7 +40,7 @@ def _row_problems(table: str) -> list:
     return checks
 
 
-def judge_table(t: ShopTables, table: str, accepted_ids: dict[str, DataFrame]) -> DataFrame:
+def screen_table(t: ShopTables, table: str, accepted_ids: dict[str, DataFrame]) -> DataFrame:
     """Every stored row of ``table`` with ``_reason``: NULL when accepted, else why not.
     ``accepted_ids`` holds the accepted ids of its parent tables."""
     cols = [c.name for c in schema.TABLES[table]]
@@ -71,17 +71,17 @@ def judge_table(t: ShopTables, table: str, accepted_ids: dict[str, DataFrame]) -
     return df.drop("_first", "_dup", "_order")
 
 
-def judge_tables(t: ShopTables) -> dict[str, DataFrame]:
-    """Every table judged, parents first (lazily; nothing is written)."""
-    judged: dict[str, DataFrame] = {}
+def screen_tables(t: ShopTables) -> dict[str, DataFrame]:
+    """Every table screened, parents first (lazily; nothing is written)."""
+    screened: dict[str, DataFrame] = {}
     accepted: dict[str, DataFrame] = {}
     for table in schema.TABLES:
-        judged[table] = judge_table(t, table, accepted)
-        accepted[table] = judged[table].where(F.col("_reason").isNull()).select("id")
-    return judged
+        screened[table] = screen_table(t, table, accepted)
+        accepted[table] = screened[table].where(F.col("_reason").isNull()).select("id")
+    return screened
 
 
-def load_summary(judged: dict[str, DataFrame]) -> DataFrame:
+def load_summary(screened: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows read, accepted and rejected."""
     frames = [
         df.agg(
@@ -89,27 +89,27 @@ def load_summary(judged: dict[str, DataFrame]) -> DataFrame:
             F.count(F.when(F.col("_reason").isNull(), 1)).alias("accepted"),
             F.count(F.col("_reason")).alias("rejected"),
         ).select(F.lit(table).alias("table_name"), "rows_in", "accepted", "rejected")
-        for table, df in judged.items()
+        for table, df in screened.items()
     ]
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def load_business_tables(t: ShopTables, out_folder: str) -> tuple[str, DataFrame]:
-    """Judge every table parents first and write, into a new run folder under
-    ``out_folder``: the judged rows, the accepted rows under the declared schema, the
-    quarantine (table_name, id, reason), and last the completion marker.  Children are judged
+    """Screen every table parents first and write, into a new run folder under
+    ``out_folder``: the screened rows, the accepted rows under the declared schema, the
+    quarantine (table_name, id, reason), and last the completion marker.  Children are screened
     against the parents' written accepted ids, which also keeps each table's plan short.
     Returns the run folder and the per-table summary."""
     spark = t.spark
     run = new_run_folder(out_folder)
     accepted: dict[str, DataFrame] = {}
-    judged: dict[str, DataFrame] = {}
+    screened: dict[str, DataFrame] = {}
     for table in schema.TABLES:
-        path = f"{run}/_judged/{table}"
-        judge_table(t, table, accepted).write.parquet(path)
-        judged[table] = spark.read.parquet(path)
+        path = f"{run}/_screened/{table}"
+        screen_table(t, table, accepted).write.parquet(path)
+        screened[table] = spark.read.parquet(path)
         cols = [F.col(c.name).cast(c.dtype).alias(c.name) for c in schema.TABLES[table]]
-        judged[table].where(F.col("_reason").isNull()).select(*cols).write.parquet(
+        screened[table].where(F.col("_reason").isNull()).select(*cols).write.parquet(
             table_path(run, table)
         )
         accepted[table] = spark.read.parquet(table_path(run, table)).select("id")
@@ -121,19 +121,19 @@ def load_business_tables(t: ShopTables, out_folder: str) -> tuple[str, DataFrame
                 F.col("id").cast("long").alias("id"),
                 F.col("_reason").alias("reason"),
             )
-            for table, df in judged.items()
+            for table, df in screened.items()
         ],
     ).write.parquet(f"{run}/{QUARANTINE}")
     mark_complete(spark, run, list(schema.TABLES))
-    return run, load_summary(judged)
+    return run, load_summary(screened)
 
 
 def load_business_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rows read, accepted and rejected per table of ``folder`` under the load rules."""
-    return load_summary(judge_tables(ShopTables(spark, folder)))
+    return load_summary(screen_tables(ShopTables(spark, folder)))
 
 
-# Reference SQL (DuckDB dialect) over the business tables registered as views under their
+# The same answers stated in SQL (DuckDB dialect) over the business tables registered as views under their
 # names, spelled out per table from the declared schema: the per-table counts of the load.
 
 

@@ -2,6 +2,7 @@
 
 Orders are placed at 2024-01-01 00:00; times below are hours after that.  Orders 1 to 4 go
 in transit at hour 3 and have one delivery each; order 5 is placed twice and never confirmed.
+Every row, including the shoppers' names, e-mails and passwords, is made up for the test.
 """
 
 from __future__ import annotations
