@@ -35,14 +35,23 @@ SHOPPER_COLUMNS = [
 ITEM_COLUMNS = ["id", "item_name", "price", "item_photo", "description", "unit_id"]
 
 
-def confirmed_order_values(t: ShopTables) -> DataFrame:
+def lines_of_orders(t: ShopTables) -> DataFrame:
+    """Existing orders that have lines, one row each: placed_order_id, customer_id, n_lines,
+    value_once."""
+    lines = order_lines(t.distinct("order_item", "placed_order_id", "quantity", "price"))
+    orders = t["placed_order"].select(F.col("id").alias("placed_order_id"), "customer_id")
+    return lines.join(orders, "placed_order_id").select(
+        "placed_order_id", "customer_id", "n_lines", "value_once"
+    )
+
+
+def confirmed_order_values(t: ShopTables, per_order: DataFrame | None = None) -> DataFrame:
     """Confirmed orders of ``placed_order`` that have lines: placed_order_id, customer_id and
     value (line prices summed over every line x confirmation pair; NULL if all prices are
-    NULL)."""
-    lines = order_lines(t.distinct("order_item", "placed_order_id", "quantity", "price"))
+    NULL).  ``per_order`` may pass :func:`lines_of_orders` already computed."""
+    per_order = per_order if per_order is not None else lines_of_orders(t)
     conf = order_confirmations(t["order_status"], t["status_catalog"])
-    orders = t["placed_order"].select(F.col("id").alias("placed_order_id"), "customer_id")
-    j = lines.join(conf, "placed_order_id").join(orders, "placed_order_id")
+    j = per_order.join(conf, "placed_order_id")
     return j.select(
         "placed_order_id",
         "customer_id",
@@ -68,17 +77,17 @@ def top_order_customers(
     rounded half away from zero; ``basis='orders'`` counts orders instead.  The first k
     confirmed orders by value (descending, NULL first, then order id) give one shopper row each,
     so a shopper repeats once per kept order; ``distinct=True`` keeps each shopper once."""
-    orders = t["placed_order"]
+    if basis not in ("lines", "orders"):
+        raise ValueError("basis must be 'lines' or 'orders'")
+    # The per-order line totals feed both the count behind k and the ranking; they are
+    # materialised once so the order lines are read and shuffled once.
+    per_order = lines_of_orders(t).checkpoint(eager=True)
     if basis == "lines":
-        counted = t.distinct("order_item", "placed_order_id").join(
-            orders.select(F.col("id").alias("placed_order_id")), "placed_order_id", "left_semi"
-        )
-    elif basis == "orders":
-        counted = orders
+        count = per_order.agg(F.sum("n_lines")).first()[0] or 0
     else:
-        raise ValueError("basis must be 'lines' or 'orders'")
-    k = fraction_of(counted.count(), fraction)
-    values = confirmed_order_values(t)
+        count = t["placed_order"].count()
+    k = fraction_of(int(count), fraction)
+    values = confirmed_order_values(t, per_order)
     kept = first_k(
         values,
         [F.desc_nulls_first("value"), F.asc("placed_order_id")],
