@@ -136,9 +136,9 @@ def city_revenue_share(t: ShopTables) -> DataFrame:
         "delivery_city_id",
         "revenue",
         "orders",
-        (F.col("revenue").cast("double") / F.sum("revenue").over(everything).cast("double")).alias(
-            "share"
-        ),
+        F.try_divide(
+            F.col("revenue").cast("double"), F.sum("revenue").over(everything).cast("double")
+        ).alias("share"),
         F.row_number().over(order).cast("long").alias("rank"),
     )
 

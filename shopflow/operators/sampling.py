@@ -199,7 +199,7 @@ def inverse_rate_chances(cands: DataFrame, key: str, rate: str) -> DataFrame:
 
     per = _grid_integrals(cands.select(key, rate), key, 0.0, stop, log_s, log_s, density)
     norm = per.agg(F.sum("_p").alias("_sum"))
-    return attach_one_row(per, norm).select(key, (F.col("_p") / F.col("_sum")).alias("chance"))
+    return attach_one_row(per, norm).select(key, F.try_divide(F.col("_p"), F.col("_sum")).alias("chance"))
 
 
 def price_bias_chances(cands: DataFrame, key: str, price: str, bias: float = 0.003) -> DataFrame:
@@ -232,7 +232,7 @@ def price_bias_chances(cands: DataFrame, key: str, price: str, bias: float = 0.0
     ).join(prices, price)
     norm = per_price.agg(F.sum(F.col("_p") * F.col("_m")).alias("_sum"))
     out = cands.select(key, price).join(per_price.select(price, "_p"), price)
-    return attach_one_row(out, norm).select(key, (F.col("_p") / F.col("_sum")).alias("chance"))
+    return attach_one_row(out, norm).select(key, F.try_divide(F.col("_p"), F.col("_sum")).alias("chance"))
 
 
 def scaled_max_chances(cands: DataFrame, key: str, weight: str) -> DataFrame:

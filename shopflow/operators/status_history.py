@@ -76,7 +76,7 @@ def order_funnel_counts(t: ShopTables) -> DataFrame:
         "status_name",
         F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
         F.coalesce("events", F.lit(0)).cast("long").alias("events"),
-        (F.coalesce("orders", F.lit(0)).cast("double") / F.col("_total").cast("double")).alias(
+        F.try_divide(F.coalesce("orders", F.lit(0)).cast("double"), F.col("_total").cast("double")).alias(
             "share"
         ),
     )
