@@ -39,22 +39,71 @@ def _finding(table: str, check: str, column, row_id, detail) -> list:
     ]
 
 
-def check_not_null(t: ShopTables, tables: list[str] | None = None) -> DataFrame:
-    """Rows whose required columns are NULL: one row per table, column and row id (repeated
-    rows with the same id give one row; a NULL id gives row_id NULL)."""
+def _row_checks(table: str, kinds: tuple[str, ...]) -> list:
+    """Per-row findings of ``table`` as NULL-or-struct(check, column, detail) expressions."""
+    out = []
+    if "not_null" in kinds:
+        for c in schema.required_columns(table):
+            out.append(
+                F.when(
+                    F.col(c).isNull(),
+                    F.struct(F.lit("not_null").alias("k"), F.lit(c).alias("c"), F.lit(None).cast("string").alias("d")),
+                )
+            )
+    if "type_bounds" in kinds:
+        for name, limit in schema.bounded_text_columns(table):
+            n = F.length(F.col(name))
+            out.append(
+                F.when(
+                    n > limit,
+                    F.struct(
+                        F.lit("type_bounds").alias("k"),
+                        F.lit(name).alias("c"),
+                        F.concat(F.lit("length="), n.cast("string"), F.lit(f" limit={limit}")).alias("d"),
+                    ),
+                )
+            )
+        for name, dtype in schema.decimal_columns(table):
+            c = F.col(name)
+            out.append(
+                F.when(
+                    c.isNotNull() & c.try_cast(dtype).isNull(),
+                    F.struct(
+                        F.lit("type_bounds").alias("k"),
+                        F.lit(name).alias("c"),
+                        F.concat(F.lit("value="), c.cast("string")).alias("d"),
+                    ),
+                )
+            )
+    return out
+
+
+def _row_findings(t: ShopTables, tables: list[str] | None, kinds: tuple[str, ...]) -> DataFrame:
+    """Row-level checks (``not_null``, ``type_bounds``) of every table in one scan per table:
+    all tested columns are evaluated together and only failing (row, column) pairs are
+    exploded; repeated rows with one id give one finding."""
     frames = []
     for table in tables or list(schema.TABLES):
-        cols = schema.required_columns(table)
-        df = t.raw(table)
-        missing = F.array_compact(
-            F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])
-        )
-        # One pass over the table: every required column is tested in the same scan.
-        found = df.select(F.col("id"), F.explode(missing).alias("_col"))
+        checks = _row_checks(table, kinds)
+        if not checks:
+            continue
+        found = t.raw(table).select("id", F.explode(F.array_compact(F.array(*checks))).alias("_f"))
         frames.append(
-            found.select(*_finding(table, "not_null", F.col("_col"), F.col("id"), None)).distinct()
+            found.select(
+                F.lit(table).alias("table_name"),
+                F.col("_f.k").alias("check_name"),
+                F.col("_f.c").alias("column_name"),
+                F.col("id").cast("long").alias("row_id"),
+                F.col("_f.d").alias("detail"),
+            ).distinct()
         )
-    return _union(frames)
+    return _union(frames, t.spark)
+
+
+def check_not_null(t: ShopTables, tables: list[str] | None = None) -> DataFrame:
+    """Rows whose required columns are NULL: one row per table, column and row id (repeated
+    rows with the same id give one row; a NULL id gives row_id NULL)."""
+    return _row_findings(t, tables, ("not_null",))
 
 
 def check_primary_key(t: ShopTables, tables: list[str] | None = None) -> DataFrame:
@@ -125,51 +174,17 @@ def check_foreign_key(t: ShopTables, tables: list[str] | None = None) -> DataFra
 def check_type_bounds(t: ShopTables, tables: list[str] | None = None) -> DataFrame:
     """Text longer than its declared length in characters (detail ``length=L limit=N``) and
     numbers that do not fit their declared decimal type (detail ``value=V``)."""
-    frames = []
-    for table in tables or list(schema.TABLES):
-        df = t.raw(table)
-        findings = []
-        for name, limit in schema.bounded_text_columns(table):
-            n = F.length(F.col(name))
-            findings.append(
-                F.when(
-                    n > limit,
-                    F.struct(
-                        F.lit(name).alias("c"),
-                        F.concat(F.lit("length="), n.cast("string"), F.lit(f" limit={limit}")).alias("d"),
-                    ),
-                )
-            )
-        for name, dtype in schema.decimal_columns(table):
-            c = F.col(name)
-            findings.append(
-                F.when(
-                    c.isNotNull() & c.try_cast(dtype).isNull(),
-                    F.struct(
-                        F.lit(name).alias("c"),
-                        F.concat(F.lit("value="), c.cast("string")).alias("d"),
-                    ),
-                )
-            )
-        if not findings:
-            continue
-        found = df.select("id", F.explode(F.array_compact(F.array(*findings))).alias("_f"))
-        frames.append(
-            found.select(
-                *_finding(table, "type_bounds", F.col("_f.c"), F.col("id"), F.col("_f.d"))
-            ).distinct()
-        )
-    return _union(frames, t.spark)
+    return _row_findings(t, tables, ("type_bounds",))
 
 
 def validate_dataset(t: ShopTables, tables: list[str] | None = None) -> DataFrame:
-    """Every constraint violation of the dataset, from all four checks."""
+    """Every constraint violation of the dataset, from all four checks; the two row-level
+    checks share one scan per table."""
     return _union(
         [
-            check_not_null(t, tables),
+            _row_findings(t, tables, ("not_null", "type_bounds")),
             check_primary_key(t, tables),
             check_foreign_key(t, tables),
-            check_type_bounds(t, tables),
         ]
     )
 
