@@ -40,7 +40,7 @@ class KeyedBatchSink:
             return
         rows = self.transform(batch) if self.transform else batch
         attempt = f"{self.folder}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(attempt)
+        rows.withColumn("_batch", F.lit(int(batch_id)).cast("long")).write.parquet(attempt)
         spark.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, path string").coalesce(
             1
         ).write.json(commit)
@@ -51,14 +51,9 @@ class KeyedBatchSink:
             if schema is None:
                 raise FileNotFoundError(f"nothing committed under {self.folder}")
             return spark.createDataFrame([], schema)
-        commits = spark.read.json(f"{self.folder}/{COMMITS}/*").collect()
-        parts = [
-            spark.read.parquet(c["path"]).withColumn("_batch", F.lit(c["batch_id"]))
-            for c in commits
-        ]
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
+        # One record per committed batch; all committed attempts are read in one scan.
+        paths = [r["path"] for r in spark.read.json(f"{self.folder}/{COMMITS}/*").select("path").collect()]
+        rows = spark.read.parquet(*paths)
         latest = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
         return rows.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1).drop(
             "_n", "_batch"
