@@ -12,6 +12,8 @@ at most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,6 @@ from shopflow.operators.sampling import attach_one_row
 from shopflow.session import checkpoint_dir
 from shopflow.sources.tables import ShopTables, table_job
 
-MAX_ROUNDS = 200
-
 
 def baskets(order_item: DataFrame) -> DataFrame:
     """Distinct (placed_order_id, item_id) pairs."""
@@ -66,34 +66,60 @@ def item_pair_cooccurrence(t: ShopTables, min_orders: int = 20) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Least label reachable from every node.
+def star_components(edges: DataFrame) -> DataFrame:
+    """Least node reachable from every node of the undirected links (src, dst).
 
-    ``edges`` holds undirected links (src, dst) and ``labels`` (node, label) the starting label
-    of every node.  Each round gives every node the least label among itself and its
-    neighbours, until no label changes."""
+    Alternates two steps until the links stop changing: every node first hooks its larger
+    neighbours to the least node around it, then its smaller ones.  The number of rounds grows
+    with the logarithm of the longest chain, and a node with very many links costs a partial
+    minimum and a join that adaptive execution can split, never a group in one task.  Returns
+    (node, component) for every node of a link between two different nodes."""
     checkpoint_dir(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint(eager=True)
-    current = labels.select("node", "label").checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        offers = both.join(current.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        nxt = (
-            current.unionByName(offers)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = nxt.join(current.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") < F.col("_old")
+    links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+
+    def hook(links: DataFrame, larger: bool) -> DataFrame:
+        if larger:
+            around = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        else:
+            around = links.select(
+                F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+            )
+        least = around.groupBy("src").agg(F.min("dst").alias("_m")).select(
+            "src", F.least("src", "_m").alias("_m")
         )
-        current = nxt
-        if changed.limit(1).count() == 0:
+        hooked = around.join(least, "src")
+        if larger:
+            hooked = hooked.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+        else:
+            hooked = hooked.select(F.col("dst").alias("src"), F.col("_m").alias("dst")).unionByName(
+                least.select("src", F.col("_m").alias("dst"))
+            )
+        return hooked.where(F.col("src") != F.col("dst")).distinct()
+
+    before = None
+    while True:
+        links = hook(hook(links, larger=True), larger=False).checkpoint(eager=True)
+        now = links.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))
+        ).first()
+        if now == before:
             break
-    return current
+        before = now
+    return links.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(
+        links.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+    )
+
+
+def connected_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Least label reachable from every node.
+
+    ``edges`` holds undirected links (src, dst) and ``labels`` (node, label) the starting label
+    of every node."""
+    reached = labels.select("node", "label").join(star_components(edges), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+    least = reached.groupBy("component").agg(F.min("label").alias("label"))
+    return reached.drop("label").join(least, "component").select("node", "label")
 
 
 def item_copurchase_components(t: ShopTables, min_orders: int = 5) -> DataFrame:
@@ -115,7 +141,6 @@ def item_copurchase_rank(
     t: ShopTables,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    max_rounds: int = MAX_ROUNDS,
     check_every: int = 5,
 ) -> DataFrame:
     """Stationary scores of the damped random walk on the co-purchase graph (edge weight =
@@ -123,7 +148,8 @@ def item_copurchase_rank(
     weight, otherwise (and always from a node without edges) it jumps to a uniform node.
 
     Power iteration: every round is one checkpointed step; every ``check_every`` rounds the
-    total change of the last step is measured, and the walk stops below ``tolerance``."""
+    total change of the last step is measured, and the walk stops below ``tolerance``.  A step
+    shrinks the change by ``damping`` at least, so a damping below 1 always ends."""
     spark = t.spark
     checkpoint_dir(spark)
     together, _, _ = item_pairs(t["order_item"], 1)
@@ -145,7 +171,7 @@ def item_copurchase_rank(
         out_w.select(F.col("src").alias("node")), "node", "left_anti"
     ).checkpoint(eager=True)
     score = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         dangling = score.join(dangling_nodes, "node", "left_semi").agg(
             F.coalesce(F.sum("score"), F.lit(0.0)).alias("_dangling")
         )
