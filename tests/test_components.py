@@ -4,9 +4,9 @@ from shopflow.operators.graph import connected_components
 
 
 def test_long_chain_is_one_component_and_loose_nodes_stay_alone(spark):
-    # Node i is linked to the node 7 places on (mod 301), so neighbours in the chain have far ids.
+    # Node i is linked to the node 5 places on (mod 301), so neighbours in the chain have far ids.
     edges = spark.range(300).select(
-        (F.col("id") * 7 % 301).alias("src"), ((F.col("id") + 1) * 7 % 301).alias("dst")
+        (F.col("id") * 5 % 301).alias("src"), ((F.col("id") + 1) * 5 % 301).alias("dst")
     )
     nodes = spark.range(305).select(F.col("id").alias("node"), F.col("id").alias("label"))
     got = {r["node"]: r["label"] for r in connected_components(edges, nodes).collect()}
