@@ -26,7 +26,7 @@ from shopflow.llm.storage import stored
 
 START, END = "<|im_start|>", "<|im_end|>"
 #: What follows the first character of a control string.
-_CONTROL_REST = r"(?=\||/?s>|<?/?SYS>>|/?INST\])"
+_CONTROL_REST = r"(?=\||/?s>|/?SYS>>|/?INST\])"
 
 
 def escape(text: Column) -> Column:

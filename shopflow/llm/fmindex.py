@@ -43,7 +43,9 @@ class BitRanks:
 
 
 class FmIndex:
-    """Index of a sequence of symbols 0..alphabet-1 for patterns of up to ``depth`` symbols."""
+    """Index of a sequence of symbols for patterns of up to ``depth`` symbols.
+
+    Symbols are 1..alphabet-1; 0 only separates, and follows the last one."""
 
     def __init__(self, symbols: np.ndarray, alphabet: int, depth: int):
         n = len(symbols)
