@@ -33,7 +33,9 @@ from shopflow.operators.sampling import (
     price_bias_chances,
     scaled_max_chances,
 )
-from shopflow.sources.tables import ShopTables
+from shopflow.session import checkpoint_dir
+from shopflow.sources.runs import new_run_folder
+from shopflow.sources.tables import ShopTables, table_path
 
 AS_OF = dt.datetime(2026, 12, 1)
 DEFAULT_SEED = 42
@@ -492,9 +494,12 @@ def build_customers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_items_job(spark: SparkSession, folder: str) -> DataFrame:
-    """As many new items as the folder has items."""
+    """As many new items as the folder has items; their unit table is written to a run folder on
+    the shared storage."""
     t = ShopTables(spark, folder)
-    return build_items(t, _count(t, "item"))[0]
+    items, units = build_items(t, _count(t, "item"))
+    units.write.parquet(table_path(new_run_folder(f"{checkpoint_dir(spark)}/built-items"), "unit"))
+    return items
 
 
 def build_employees_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -533,7 +538,9 @@ def expand_order_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 def pack_boxes_job(spark: SparkSession, folder: str) -> DataFrame:
     t = ShopTables(spark, folder)
     # Orders in transit are taken once and lines once by id inside pack_boxes.
-    return pack_boxes(t.raw("order_status"), t["delivery"], t.raw("order_item"), t["employee"])
+    packed = pack_boxes(t.raw("order_status"), t["delivery"], t.raw("order_item"), t["employee"])
+    write_boxes(packed, new_run_folder(f"{checkpoint_dir(spark)}/packed-boxes"))
+    return packed
 
 
 def assign_uniform_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.ranking import positions
-from shopflow.sources.tables import ShopTables
+from shopflow.session import checkpoint_dir
+from shopflow.sources.runs import new_run_folder
+from shopflow.sources.tables import ShopTables, table_path
 
 
 def assign_surrogate_keys(df: DataFrame, order: list, start: int = 1, name: str = "new_id") -> DataFrame:
@@ -76,7 +78,14 @@ def assign_surrogate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def get_or_create_units_job(spark: SparkSession, folder: str) -> DataFrame:
-    return get_or_create_units(ShopTables(spark, folder))[0]
+    """Map every item to a unit; existing and new units are written as one table to a run folder
+    on the shared storage."""
+    t = ShopTables(spark, folder)
+    mapping, new_units = get_or_create_units(t)
+    units = table_path(new_run_folder(f"{checkpoint_dir(spark)}/units"), "unit")
+    t["unit"].select(*new_units.columns).write.parquet(units)
+    append_units(units, new_units)
+    return mapping
 
 
 # The same answers stated in SQL (DuckDB dialect) over the business tables registered as views

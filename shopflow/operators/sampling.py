@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +33,9 @@ from shopflow.operators.ranking import positions
 from shopflow.session import checkpoint_dir
 
 WEIGHT_SCALE = float(1 << 40)  # chances become integer weights summing to about 2**40
-BUCKETS = 1 << 16
 GRID_POINTS = 2048
 COARSE_POINTS = 64
-PROPORTIONAL_LIMIT = 100_000  # beyond this many candidates the inverse-rate limit law is used
+QUADRATURE_NODES = 64
 _NEG = -1.0e6  # stands for log(0) in sums of logarithms
 
 
@@ -97,7 +97,6 @@ def pick_weighted(
     candidate_order: list[Column],
     seed: int,
     salt: str,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Give every row one candidate drawn with chance proportional to the integer column
     ``weight`` (candidates of weight 0 are never drawn)."""
@@ -105,8 +104,9 @@ def pick_weighted(
     cum = running_total(cands, candidate_order, weight, "_hi").withColumn(
         "_lo", F.col("_hi") - F.col(weight)
     )
-    total = cands.agg(F.sum(weight).cast("long").alias("_total")).withColumn(
-        "_width", F.greatest(F.ceil(F.col("_total") / F.lit(buckets)), F.lit(1)).cast("long")
+    # One bucket per candidate: a bucket meets two of them on average, however many there are.
+    total = cands.agg(F.sum(weight).cast("long").alias("_total"), F.count(F.lit(1)).alias("_n")).select(
+        "_total", F.greatest(F.ceil(F.col("_total") / F.greatest("_n", F.lit(1))), F.lit(1)).cast("long").alias("_width")
     )
     cum = attach_one_row(cum, total.select("_width"))
     spans = cum.withColumn(
@@ -182,24 +182,17 @@ def inverse_rate_chances(cands: DataFrame, key: str, rate: str) -> DataFrame:
     ).first()
     if stats["n"] == 0:
         return cands.select(key, F.lit(1.0).alias("chance")).limit(0)
-    if stats["n"] > PROPORTIONAL_LIMIT:
-        # With this many candidates the chance equals (1/rate_i) / sum(1/rate) to within a
-        # relative 1e-4 or better.
-        return cands.select(key, (1.0 / F.col(rate) / F.lit(stats["s1"])).alias("chance"))
     # The least score lies below min(rate); the chance that it exceeds x is at most
     # exp(-x * s1), so the integral stops where that bound is negligible.
     stop = min(float(stats["rmin"]), 40.0 / float(stats["s1"]))
+    nodes, node_weights = np.polynomial.legendre.leggauss(QUADRATURE_NODES)
+    points = [(float(x), float(w)) for x, w in zip((nodes + 1) * stop / 2, node_weights * stop / 2)]
     r = F.col(rate)
-
-    def log_s(x: Column) -> Column:
-        return F.when(x < r, F.log1p(-x / r)).otherwise(F.lit(_NEG))
-
-    def density(x: Column) -> Column:
-        return F.when(x < r, 1.0 / r).otherwise(F.lit(0.0))
-
-    per = _grid_integrals(cands.select(key, rate), key, 0.0, stop, log_s, log_s, density)
-    norm = per.agg(F.sum("_p").alias("_sum"))
-    return attach_one_row(per, norm).select(key, F.try_divide(F.col("_p"), F.col("_sum")).alias("chance"))
+    survival = cands.agg(*[F.sum(F.log1p(F.lit(-x) / r)).alias(f"s{i}") for i, (x, _) in enumerate(points)]).first()
+    # Each candidate integrates its density times the chance that all others score higher.
+    grid = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(w).alias("w"), F.lit(s).alias("s")) for (x, w), s in zip(points, survival)])
+    total = F.aggregate(grid, F.lit(0.0), lambda acc, p: acc + p["w"] * F.exp(p["s"] - F.log1p(-p["x"] / r)))
+    return cands.select(key, (total / r).alias("chance"))
 
 
 def price_bias_chances(cands: DataFrame, key: str, price: str, bias: float = 0.003) -> DataFrame:

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow import schema
 from shopflow.functions.timecols import MICROS_PER_HOUR, micros_between, ts_literal
 from shopflow.operators.order_facts import status_ids_named
+from shopflow.session import checkpoint_dir
+from shopflow.sources.runs import new_run_folder
 from shopflow.sources.tables import ShopTables, table_job
 
 AS_OF = dt.datetime(2026, 12, 1)
@@ -232,7 +234,14 @@ stage_durations_job = _job(stage_durations)
 status_timeline_anomalies_job = _job(status_timeline_anomalies)
 unconfirmed_order_backlog_job = _job(unconfirmed_order_backlog)
 order_status_as_of_job = _job(order_status_as_of)
-dedupe_status_events_job = _job(dedupe_status_events)
+
+
+def dedupe_status_events_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history without copies into a new folder on the shared storage; return it with
+    the number of copies each row had."""
+    kept = dedupe_status_events(ShopTables(spark, folder))
+    write_deduplicated_status(kept, f"{new_run_folder(checkpoint_dir(spark) + '/status')}/order_status.parquet")
+    return kept
 
 
 # The same answers stated in SQL (DuckDB dialect) over the business tables registered as views

@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.sources.runs import latest_complete_run, mark_complete, new_run_folder
+from shopflow.sources.runs import finished, latest_complete_run, mark_complete, new_run_folder
 
 STATE_TABLE = "state"
 
@@ -145,10 +145,8 @@ PROGRESS = "_progress"
 
 
 def _committed(spark: SparkSession, facts_folder: str) -> DataFrame | None:
-    try:
-        return spark.read.json(f"{facts_folder.rstrip('/')}/{PROGRESS}/*.json")
-    except Exception:  # nothing committed yet
-        return None
+    written = finished(spark, f"{facts_folder.rstrip('/')}/{PROGRESS}/*.json")
+    return spark.read.json(written) if written else None
 
 
 def last_processed_order(spark: SparkSession, facts_folder: str) -> int | None:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import schema
+from shopflow.session import checkpoint_dir
 from shopflow.sources.runs import mark_complete, new_run_folder
 from shopflow.sources.tables import ShopTables, table_path
 
@@ -129,8 +130,9 @@ def load_business_tables(t: ShopTables, out_folder: str) -> tuple[str, DataFrame
 
 
 def load_business_tables_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows read, accepted and rejected per table of ``folder`` under the load rules."""
-    return load_summary(screen_tables(ShopTables(spark, folder)))
+    """Load the tables of ``folder`` into a run folder on the shared storage, rejected rows into
+    its quarantine, and count the rows read, accepted and rejected per table."""
+    return load_business_tables(ShopTables(spark, folder), f"{checkpoint_dir(spark)}/shop-load")[1]
 
 
 # The same answers stated in SQL (DuckDB dialect) over the business tables registered as views under their

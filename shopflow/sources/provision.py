@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow import schema
+from shopflow.session import checkpoint_dir
 from shopflow.sources.runs import mark_complete, new_run_folder
 from shopflow.sources.tables import ShopTables, table_path
 
@@ -45,7 +46,9 @@ def provision_business_schema(spark: SparkSession, out_folder: str) -> str:
 
 
 def provision_business_schema_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The declared schema, as stored in the tables of ``folder``."""
+    """Start a new shop: write every table empty into a run folder on the shared storage, and
+    describe the schema as the tables of ``folder`` have it."""
+    provision_business_schema(spark, f"{checkpoint_dir(spark)}/shop-schema")
     return schema_description(ShopTables(spark, folder))
 
 

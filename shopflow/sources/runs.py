@@ -28,12 +28,20 @@ def mark_complete(spark: SparkSession, run_folder: str, tables: list[str]) -> No
     ).write.json(f"{run_folder}/{MARKER}")
 
 
+def finished(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write has ended (they hold ``_SUCCESS``).  An empty list
+    means there are none; a store that cannot be read raises an error."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(found.getPath().getParent()) for found in store.globStatus(path) or [])
+
+
 def latest_complete_run(spark: SparkSession, out_folder: str) -> str | None:
     """The newest run folder under ``out_folder`` with a completion marker, if any."""
-    try:
-        markers = spark.read.json(f"{out_folder.rstrip('/')}/run-*/{MARKER}")
-    except Exception:  # no run folder has a marker yet
+    written = finished(spark, f"{out_folder.rstrip('/')}/run-*/{MARKER}")
+    if not written:
         return None
+    markers = spark.read.json(written)
     runs = [r["run"] for r in markers.select("run").collect()]
     return max(runs) if runs else None
 

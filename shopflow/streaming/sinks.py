@@ -14,13 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-COMMITS = "_commits"
-
+from shopflow.sources.runs import finished
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+COMMITS = "_commits"
 
 
 class KeyedBatchSink:
@@ -36,23 +32,24 @@ class KeyedBatchSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         commit = f"{self.folder}/{COMMITS}/{batch_id:012d}"
-        if _exists(spark, commit):
+        if finished(spark, f"{commit}-*"):
             return
         rows = self.transform(batch) if self.transform else batch
         attempt = f"{self.folder}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         rows.withColumn("_batch", F.lit(int(batch_id)).cast("long")).write.parquet(attempt)
         spark.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, path string").coalesce(
             1
-        ).write.json(commit)
+        ).write.json(f"{commit}-{uuid.uuid4().hex[:8]}")
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """Current rows: per key, the row of the highest committed batch."""
-        if not _exists(spark, f"{self.folder}/{COMMITS}"):
+        commits = finished(spark, f"{self.folder}/{COMMITS}/*")
+        if not commits:
             if schema is None:
                 raise FileNotFoundError(f"nothing committed under {self.folder}")
             return spark.createDataFrame([], schema)
         # One record per committed batch; all committed attempts are read in one scan.
-        paths = [r["path"] for r in spark.read.json(f"{self.folder}/{COMMITS}/*").select("path").collect()]
+        paths = [r["path"] for r in spark.read.json(commits).select("path").collect()]
         rows = spark.read.parquet(*paths)
         latest = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
         return rows.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1).drop(
