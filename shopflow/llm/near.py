@@ -10,10 +10,10 @@ the documents that links connect form a component.
 3. Documents that share a band key are candidates.  Each is first compared with one chosen
    document per key: the most central one, then others picked by hash.  This connects large
    groups with a number of comparisons that grows with the group, not with its square.
-4. Candidates of one key that are still in different components are compared on their packed
-   bits, in blocks, and only pairs whose estimate (corrected for chance collisions) could reach
-   the threshold go on.
-5. Every link is confirmed on the full shingle sets of the two texts.
+4. Candidates of one key that are still in different components are compared in blocks, within
+   tasks that return links and never pairs.
+5. Packed bits rule out pairs whose estimated similarity, corrected for chance collisions, cannot
+   reach the threshold.  Every link is confirmed on the full shingle sets of the two texts.
 
 Two sets at the threshold share no band key with a chance of 5 in a million.  Documents without
 words have no set and are linked with nothing.  Rows with equal doc_id are one node; rows with a
@@ -126,27 +126,47 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs within each group of rows (sorted by group) that lie in different components and
-    whose packed bits allow the threshold.  Rows: group, side, src, component, bits; side 0 is
-    compared with itself, sides 1 and 2 with each other."""
+def _missed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links within each group of rows (sorted by group) between different components.
+
+    Rows: group, side, src, component, key, bits, bands, text.  Side 0 is compared with itself,
+    sides 1 and 2 with each other.  A pair that shares several keys is left to the first of them.
+    Packed bits rule most pairs out, full sets decide, and one link from a document to each other
+    component is enough."""
     most = int((1 - CANDIDATE_SIMILARITY) * HASHES * 15 / 16)
     ones = np.uint64(0x1111111111111111)
 
-    def pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def lists(rows: pa.Table, column: int) -> np.ndarray:
+        return rows.column(column).combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+    def links(rows: pa.Table) -> np.ndarray:
         side, node, component = (rows.column(i).to_numpy() for i in (1, 2, 3))
-        bits = rows.column(4).combine_chunks().flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(len(node), -1)
+        key = rows.column(4)[0].as_py()
+        bits, bands = lists(rows, 5).view(np.uint64), lists(rows, 6)
+        sets: list[np.ndarray] | None = None
         found = []
-        left = np.flatnonzero(side < 2)
         right = np.flatnonzero(side != 1)
-        for i in left.tolist():
+        for i in np.flatnonzero(side < 2).tolist():
             others = right[right > i] if side[i] == 0 else right
             others = others[component[others] != component[i]]
             x = bits[others] ^ bits[i]
             x |= x >> np.uint64(1)
             x |= x >> np.uint64(2)
-            near = others[np.bitwise_count(x & ones).sum(axis=1) <= most]
-            found.append(np.column_stack([np.full(len(near), node[i]), node[near]]))
+            others = others[np.bitwise_count(x & ones).sum(axis=1) <= most]
+            first = np.argmax(bands[others] == bands[i], axis=1)
+            others = others[bands[i][first] == key]
+            if not len(others):
+                continue
+            if sets is None:
+                sets = [x for _, _, all_sets, at in shingle_sets(rows.column(7)) for x in np.split(all_sets, at[1:-1])]
+            own = sets[i]
+            sizes = np.array([len(sets[j]) for j in others])
+            joined = np.concatenate([sets[j] for j in others])
+            place = np.minimum(np.searchsorted(own, joined), len(own) - 1)
+            common = np.add.reduceat((own[place] == joined).astype(np.int64), np.cumsum(sizes) - sizes)
+            others = others[100 * common >= 75 * (len(own) + sizes - common)]
+            _, one = np.unique(component[others], return_index=True)
+            found.append(np.column_stack([np.full(len(one), node[i]), node[others[one]]]))
         return np.concatenate(found) if found else np.zeros((0, 2), np.int64)
 
     held: pa.Table | None = None
@@ -159,7 +179,7 @@ def _open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batch is not None:  # the last group may go on in the next batch
             held = rows.slice(limits[-2])
             limits.pop()
-        out = [pairs(rows.slice(a, b - a)) for a, b in zip(limits, limits[1:])]
+        out = [links(rows.slice(a, b - a)) for a, b in zip(limits, limits[1:])]
         if out:
             both = np.concatenate(out)
             yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["src", "dst"])
@@ -197,7 +217,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     crowded = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(keyed.join(crowded, "key").distinct(), "near-keys")
     candidates = shared.select("src").distinct()
-    bits = stored(single.select(F.col("doc_id").alias("src"), "bits").join(candidates, "src", "left_semi"), "near-bits")
+    packed = stored(
+        single.select(F.col("doc_id").alias("src"), "bits", "bands").join(candidates, "src", "left_semi"), "near-bits"
+    )
+    bits = packed.select("src", "bits")
     full = stored(
         texts.withColumnRenamed("doc_id", "src").join(candidates, "src", "left_semi"), "near-texts"
     )
@@ -254,17 +277,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             F.when(F.col("own") == F.col("with"), 0).when(F.col("own") < F.col("with"), 1).otherwise(2).alias("side"),
             "src",
             "component",
+            "key",
         )
-        .join(bits, "src")
-        .select("group", "side", "src", "component", "bits")
-    )
-    rest = (
-        dealt.repartition("group")
-        .sortWithinPartitions("group")
-        .mapInArrow(_open_pairs, "src bigint, dst bigint")
-        .distinct()
+        .join(packed, "src")
+        .join(full, "src")
+        .select("group", "side", "src", "component", "key", "bits", "bands", "text")
     )
-    links = links.unionByName(stored(confirm(rest), "near-links"))
+    missed = dealt.repartition("group").sortWithinPartitions("group").mapInArrow(_missed_links, "src bigint, dst bigint")
+    links = links.unionByName(stored(missed, "near-links"))
 
     found = star_components(links.unionByName(copies))
     return (
