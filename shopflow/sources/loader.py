@@ -42,10 +42,13 @@ def _row_problems(table: str) -> list:
 
 
 def screen_table(t: ShopTables, table: str, accepted_ids: dict[str, DataFrame]) -> DataFrame:
-    """Every stored row of ``table`` with ``_reason``: NULL when accepted, else why not.
-    ``accepted_ids`` holds the accepted ids of its parent tables."""
+    """Every row stored in the files of ``table`` with ``_reason``: NULL when accepted, else why
+    not.  ``accepted_ids`` holds the accepted ids of its parent tables.  A row's place is its file
+    and its number there, which every scan gives alike however the files are split."""
     cols = [c.name for c in schema.TABLES[table]]
-    raw = t.raw(table).select(*cols).withColumn("_order", F.monotonically_increasing_id())
+    raw = t.raw(table).select(
+        *cols, F.struct("_metadata.file_path", "_metadata.row_index").alias("_order")
+    )
     first = raw.groupBy("id").agg(F.min("_order").alias("_first"))
     df = raw.join(first, "id", "left").withColumn(
         "_dup", F.col("id").isNotNull() & (F.col("_order") != F.col("_first"))

@@ -64,25 +64,27 @@ def order_current_status_result(spark: SparkSession, sink_folder: str, status_ca
 # Hourly counts ------------------------------------------------------------------------------
 
 
+HOURLY_KEYS = ["window_start", "status_catalog_id", "placed_order_id"]
+
+
 def start_hourly_status_counts(events: DataFrame, sink_folder: str, checkpoint: str) -> StreamingQuery:
-    """Distinct events and orders per tumbling hour of status_time and status; late events
-    update their own hour."""
+    """Distinct events per tumbling hour of status_time, status and order, so the state of a busy
+    hour is spread over its orders; late events update their own hour."""
     agg = (
         events.dropDuplicates(["id"])
-        .groupBy(F.window("status_time", "1 hour").alias("w"), "status_catalog_id")
-        .agg(F.count(F.lit(1)).alias("events"), F.collect_set("placed_order_id").alias("_orders"))
-        .select(
-            F.col("w.start").alias("window_start"),
-            "status_catalog_id",
-            "events",
-            F.size("_orders").cast("long").alias("orders"),
-        )
+        .groupBy(F.window("status_time", "1 hour").alias("w"), "status_catalog_id", "placed_order_id")
+        .agg(F.count(F.lit(1)).alias("events"))
+        .select(F.col("w.start").alias("window_start"), "status_catalog_id", "placed_order_id", "events")
     )
-    return _start(agg, KeyedBatchSink(sink_folder, ["window_start", "status_catalog_id"]), checkpoint)
+    return _start(agg, KeyedBatchSink(sink_folder, HOURLY_KEYS), checkpoint)
 
 
 def hourly_status_counts_result(spark: SparkSession, sink_folder: str) -> DataFrame:
-    return KeyedBatchSink(sink_folder, ["window_start", "status_catalog_id"]).read(spark)
+    """Events and orders per hour and status."""
+    per_order = KeyedBatchSink(sink_folder, HOURLY_KEYS).read(spark)
+    return per_order.groupBy("window_start", "status_catalog_id").agg(
+        F.sum("events").alias("events"), F.count("placed_order_id").alias("orders")
+    )
 
 
 # Late delivery alerts ------------------------------------------------------------------------
@@ -117,32 +119,25 @@ def late_delivery_alerts_result(spark: SparkSession, sink_folder: str) -> DataFr
 # Daily confirmed revenue ---------------------------------------------------------------------
 
 
-def start_daily_confirmed_revenue(
-    events: DataFrame, order_item: DataFrame, sink_folder: str, checkpoint: str
-) -> StreamingQuery:
-    """Per order, the earliest confirmation seen so far; each batch of changed orders is
-    joined to the static order lines (each line once) to carry the order's day and revenue."""
+def start_daily_confirmed_revenue(events: DataFrame, sink_folder: str, checkpoint: str) -> StreamingQuery:
+    """Per order, the earliest confirmation seen so far.  Revenue is joined when the result is
+    read, so no micro-batch scans the order lines."""
     firsts = events.where(F.col("status_catalog_id") == schema.CONFIRMED).groupBy(
         "placed_order_id"
     ).agg(F.min("status_time").alias("first_confirmed"))
+    return _start(firsts, KeyedBatchSink(sink_folder, ["placed_order_id"]), checkpoint)
+
+
+def daily_confirmed_revenue_result(spark: SparkSession, sink_folder: str, order_item: DataFrame) -> DataFrame:
+    """Confirmed orders and their revenue (each line once) per day of the first confirmation."""
     revenue = order_item.dropDuplicates(["id"]).groupBy("placed_order_id").agg(
         F.sum("price").alias("revenue")
     )
-
-    def with_revenue(batch: DataFrame) -> DataFrame:
-        return batch.join(revenue, "placed_order_id", "left").select(
-            "placed_order_id",
-            F.to_date("first_confirmed").alias("day"),
-            F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"),
-        )
-
-    return _start(firsts, KeyedBatchSink(sink_folder, ["placed_order_id"], with_revenue), checkpoint)
-
-
-def daily_confirmed_revenue_result(spark: SparkSession, sink_folder: str) -> DataFrame:
-    per_order = KeyedBatchSink(sink_folder, ["placed_order_id"]).read(spark)
-    return per_order.groupBy("day").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast("decimal(20,2)").alias("revenue")
+    confirmed = KeyedBatchSink(sink_folder, ["placed_order_id"]).read(spark)
+    per_order = confirmed.join(revenue, "placed_order_id", "left")
+    return per_order.groupBy(F.to_date("first_confirmed").alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
     )
 
 

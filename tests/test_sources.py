@@ -47,15 +47,43 @@ def test_seed_csv_traps(spark, scratch_dir):
     phones = _write(os.path.join(scratch_dir, "phones.csv"), "numbers\n+0 513-808-2197")
     df = seeds.load_vocabulary_files(spark, {"products": products, "brands": brands, "phones": phones})
     rows = {(r.file, r.line): (r.name, r.unit, r.metric) for r in df.collect()}
-    assert rows[("products", 1)] == ('Pan "dulce"', "kg", 1)
-    assert rows[("products", 2)] == ("Ñame", "", 2)
-    assert rows[("products", 3)] == ("Ñame", "", 2)
-    assert rows[("products", 4)] == ("Té ☕", None, 3)
+    assert rows[("products", 1)] == ('Pan "dulce"', "kg", "1")
+    assert rows[("products", 2)] == ("Ñame", "", "2")
+    assert rows[("products", 3)] == ("Ñame", "", "2")
+    assert rows[("products", 4)] == ("Té ☕", None, "3")
     assert rows[("brands", 1)] == ("Hnos, C.A.", None, None)
     assert rows[("brands", 3)] == ("D'Razrez", None, None)
     assert rows[("phones", 1)] == ("+0 513-808-2197", None, None)
 
 
+def test_blank_seed_lines_keep_their_place(spark, scratch_dir):
+    # Made-up phone numbers; the second file continues the first and has its own header.
+    folder = os.path.join(scratch_dir, "phones")
+    os.mkdir(folder)
+    _write(os.path.join(folder, "a.csv"), "numbers\n111\n\n333\n")
+    _write(os.path.join(folder, "b.csv"), 'numbers\n""\n  \n444')
+    df = seeds.load_seed_file(spark, folder, "phones")
+    got = [(r.line, r.number) for r in df.orderBy("line").collect()]
+    assert got == [(1, "111"), (2, ""), (3, "333"), (4, ""), (5, "  "), (6, "444")]
+    products = _write(os.path.join(scratch_dir, "p.csv"), "name,unit,metric\na,kg,1\n\nb,kg,2")
+    with pytest.raises(Exception):
+        seeds.load_seed_file(spark, products, "products").collect()
+
+
+def test_first_copy_in_file_order_is_the_one_judged(spark, scratch_dir):
+    # The later file is larger, so its partitions are read first.
+    folder = os.path.join(scratch_dir, "shop")
+    columns = "id long, unit_name string, unit_short string"
+    rows = [(7, "first", "a"), (7, "second", "b")]
+    later = [(7, "third", "c")] + [(i, f"u{i}", "u") for i in range(100, 3000)]
+    for name, part in (("a", rows), ("b", later)):
+        spark.createDataFrame(part, columns).coalesce(1).write.parquet(f"{folder}/unit.parquet/{name}")
+    frame = spark.read.option("recursiveFileLookup", "true").parquet(f"{folder}/unit.parquet")
+    screened = loader.screen_table(ShopTables.from_frames(spark, {"unit": frame}), "unit", {})
+    got = {r.unit_name: r._reason for r in screened.where("id = 7").collect()}
+    assert got == {"first": None, "second": "duplicate", "third": "duplicate"}
+
+
 def test_seed_csv_fails_on_malformed_line(spark, scratch_dir):
     bad = _write(os.path.join(scratch_dir, "bad.csv"), '"name","unit","metric"\n"a","kg",notanumber')
     with pytest.raises(Exception):

@@ -46,3 +46,17 @@ def test_hourly_counts_count_each_event_once(spark, scratch_dir):
     got = {(r["window_start"], r["status_catalog_id"]): (r["events"], r["orders"])
            for r in st.hourly_status_counts_result(spark, sink).collect()}
     assert got == {(T, 1): (3, 2), (T + dt.timedelta(hours=2), 2): (1, 1)}
+
+
+def test_daily_revenue_follows_the_earliest_confirmation(spark, scratch_dir):
+    source, sink, ckpt = (os.path.join(scratch_dir, n) for n in ("source", "sink", "ckpt"))
+    _write(spark, [(1, 7, 2, T, None), (2, 8, 2, T, None), (3, 9, 1, T, None)], source, "a")
+    st.run_to_end(st.start_daily_confirmed_revenue(_stream(spark, source), sink, ckpt))
+    # After a stop, an earlier confirmation of order 7 arrives and moves it to the day before.
+    _write(spark, [(4, 7, 2, T - dt.timedelta(days=1), None), (5, 8, 2, T + dt.timedelta(days=1), None)], source, "b")
+    st.run_to_end(st.start_daily_confirmed_revenue(_stream(spark, source), sink, ckpt))
+    lines = spark.sql(
+        "SELECT * FROM VALUES (1L, 7L, 2.50BD), (1L, 7L, 2.50BD), (2L, 7L, 1.00BD), (3L, 9L, 5.00BD) AS t(id, placed_order_id, price)"
+    )
+    got = {r["day"]: (r["orders"], str(r["revenue"])) for r in st.daily_confirmed_revenue_result(spark, sink, lines).collect()}
+    assert got == {T.date() - dt.timedelta(days=1): (1, "3.50"), T.date(): (1, "0.00")}
