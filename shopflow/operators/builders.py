@@ -54,6 +54,26 @@ def _vocabulary(df: DataFrame, value: Column, name: str, order_key: str = "id")
     )
 
 
+# Staging table and column that hold a vocabulary in a freshly installed shop.
+STAGED_PEOPLE = {
+    "first_name": ("first_name", "name"),
+    "last_name": ("last_name", "name"),
+    "contact_phone": ("phone_number_aux", "number"),
+    "street": ("street_aux", "name"),
+}
+
+
+def people_vocabulary(t: ShopTables, kind: str, name: str | None = None) -> DataFrame:
+    """First names, last names, phones or streets to draw from, in a column ``name``: the staged
+    seed lines if ``t`` has them (:func:`shopflow.sources.install.installed_shop`), else those of
+    its shoppers."""
+    table, column = STAGED_PEOPLE[kind]
+    if table in t.frames:
+        return _vocabulary(t.frames[table], F.col(column), name or kind, "line")
+    value = F.regexp_replace("address", r"^[0-9]+ ", "") if kind == "street" else F.col(kind)
+    return _vocabulary(t["shopper"], value, name or kind)
+
+
 def _pick(rows: DataFrame, vocab: DataFrame, name: str, seed: int, salt: str) -> DataFrame:
     key = f"_{name}_key"
     return pick_uniform(rows, ["id"], vocab, [F.asc(key)], seed, salt).drop(key)
@@ -66,7 +86,10 @@ def lowest_city_id_by_name(city: DataFrame) -> DataFrame:
 
 
 def city_weights(t: ShopTables) -> DataFrame:
-    """Every city with its number of shoppers (0 allowed), the population weight."""
+    """Every city with its population weight: the staged census if ``t`` has it, else the number
+    of its shoppers (0 allowed)."""
+    if "city_aux" in t.frames:
+        return t.frames["city_aux"].select(F.col("line").alias("id"), F.col("population").cast("long"))
     counts = t["shopper"].groupBy(F.col("city_id").alias("id")).agg(
         F.count(F.lit(1)).alias("population")
     )
@@ -81,13 +104,11 @@ def build_customers(
     """``n`` synthetic shoppers with ids from ``first_id`` (1..n by default) with names, tokens, contact data, a home city drawn
     by the scaled-max rule over shopper counts per city, and each one's order-rate weight."""
     spark = t.spark
-    shoppers = t["shopper"]
     rows = spark.range(first_id, first_id + n)
-    rows = _pick(rows, _vocabulary(shoppers, F.col("first_name"), "first_name"), "first_name", seed, "first_name")
-    rows = _pick(rows, _vocabulary(shoppers, F.col("last_name"), "last_name"), "last_name", seed, "last_name")
-    rows = _pick(rows, _vocabulary(shoppers, F.col("contact_phone"), "contact_phone"), "contact_phone", seed, "phone")
-    streets = F.regexp_replace(F.col("address"), r"^[0-9]+ ", "")
-    rows = _pick(rows, _vocabulary(shoppers, streets, "street"), "street", seed, "street")
+    rows = _pick(rows, people_vocabulary(t, "first_name"), "first_name", seed, "first_name")
+    rows = _pick(rows, people_vocabulary(t, "last_name"), "last_name", seed, "last_name")
+    rows = _pick(rows, people_vocabulary(t, "contact_phone"), "contact_phone", seed, "phone")
+    rows = _pick(rows, people_vocabulary(t, "street"), "street", seed, "street")
     chances = scaled_max_chances(city_weights(t), "id", "population").withColumnRenamed(
         "id", "_city"
     )
@@ -135,7 +156,15 @@ def build_customers(
 
 def item_vocabularies(t: ShopTables) -> tuple[DataFrame, DataFrame]:
     """Products (name up to its last space, unit name) of items with a unit, and brands (the
-    trimmed last word of each item name), one entry per item."""
+    trimmed last word of each item name), one entry per item; the staged products and brands if
+    ``t`` has them."""
+    if "item_aux" in t.frames:
+        return (
+            t.frames["item_aux"].where("unit IS NOT NULL").select(
+                F.col("line").alias("_product_key"), F.col("name").alias("product"), F.col("unit").alias("unit_name")
+            ),
+            t.frames["brand_aux"].select(F.col("line").alias("_brand_key"), F.col("name").alias("brand")),
+        )
     items = t["item"]
     units = t["unit"].select(F.col("id").alias("unit_id"), "unit_name")
     name = F.col("item_name")
@@ -195,10 +224,9 @@ def build_employees(
     """``n`` employees ``id`` 1..n with codes ``EMP_C<i>``.  By default the columns keep the
     rotated order the shop's generator has always written (the code column holds the first
     name, first name the surname, surname the code); ``fix_defects=True`` aligns them."""
-    shoppers = t["shopper"]
     rows = t.spark.range(first_id, first_id + n)
-    rows = _pick(rows, _vocabulary(shoppers, F.col("first_name"), "f"), "f", seed, "employee_first")
-    rows = _pick(rows, _vocabulary(shoppers, F.col("last_name"), "s"), "s", seed, "employee_last")
+    rows = _pick(rows, people_vocabulary(t, "first_name", "f"), "f", seed, "employee_first")
+    rows = _pick(rows, people_vocabulary(t, "last_name", "s"), "s", seed, "employee_last")
     code = F.concat(F.lit("EMP_C"), F.col("id").cast("string"))
     if fix_defects:
         cols = [code.alias("employee_code"), F.col("f").alias("first_name"), F.col("s").alias("last_name")]

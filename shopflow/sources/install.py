@@ -18,7 +18,7 @@ from shopflow import schema
 from shopflow.sources.provision import status_catalog_rows
 from shopflow.sources.runs import mark_complete, new_run_folder
 from shopflow.sources.seeds import load_seed_file
-from shopflow.sources.tables import table_path
+from shopflow.sources.tables import ShopTables, table_path
 
 # Seed file kind -> staging table it fills.
 STAGING_TABLES = {
@@ -90,3 +90,11 @@ def install_shop_dataset(
         for t in staged
     ]
     return run, reduce(lambda a, b: a.unionByName(b), counts)
+
+
+def installed_shop(spark: SparkSession, run: str) -> ShopTables:
+    """The tables of the installed run folder ``run`` together with its staged seeds, from which
+    the generators then take names, streets, phones, products, brands and city weights."""
+    return ShopTables(
+        spark, run, {table: spark.read.parquet(f"{run}/staging/{table}") for table in STAGING_TABLES.values()}
+    )

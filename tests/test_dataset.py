@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from shopflow import schema
 from shopflow.operators import constraints as cs
 from shopflow.operators import reports
 from shopflow.plans import dataset as ds
+from shopflow.sources import install
 from shopflow.sources.tables import ShopTables
 
 
@@ -44,3 +47,32 @@ def test_append_continues_ids_and_keeps_old_rows(spark, sf0001):
         assert out[table].where(F.col("id") <= top).exceptAll(old).count() == 0
     codes = out["box"].select(F.regexp_extract("box_code", "BX([0-9]+)", 1).cast("long").alias("n"))
     assert codes.distinct().count() == codes.count()
+
+
+def test_an_installed_shop_is_filled_from_its_seeds(spark, scratch_dir):
+    # Made-up seed lines; the second city has no inhabitants and gets no shoppers.
+    seeds = {
+        "census": "city,population,zips\nCaracas,10,01010\nVacía,0,02020",
+        "first_names": "name\nAna\nLuis",
+        "surnames": "name,count\nPérez,1",
+        "streets": "name\nCalle Real",
+        "products": "name,unit,metric\nPan dulce,kg,1\nLeche,l,2",
+        "brands": "name\nHnos, C.A.",
+        "phones": "numbers\n555-0100",
+    }
+    files = {}
+    for kind, text in seeds.items():
+        files[kind] = os.path.join(scratch_dir, f"{kind}.csv")
+        with open(files[kind], "w", encoding="utf-8") as f:
+            f.write(text)
+    run, _ = install.install_shop_dataset(spark, files, os.path.join(scratch_dir, "out"))
+    tables = ds.build_dataset(install.installed_shop(spark, run), 12, 30, 8, 3, fix_defects=True)
+    shoppers = tables["shopper"].collect()
+    assert len(shoppers) == 12
+    assert {(r.first_name in ("Ana", "Luis"), r.last_name, r.contact_phone, r.city_id) for r in shoppers} == {
+        (True, "Pérez", "555-0100", 1)
+    }
+    assert all(r.address.endswith(" Calle Real") for r in shoppers)
+    assert {r.item_name for r in tables["item"].collect()} <= {"Pan dulce Hnos, C.A.", "Leche Hnos, C.A."}
+    assert tables["placed_order"].where("delivery_address IS NOT NULL").count() == 30
+    assert tables["order_item"].agg(F.sum("quantity")).first()[0] == 90
