@@ -22,8 +22,10 @@ from shopflow import schema
 from shopflow.operators import builders as b
 from shopflow.operators.keys import next_id
 from shopflow.operators.ranking import positions
+from shopflow.session import checkpoint_dir
 from shopflow.sources.provision import status_catalog_rows
-from shopflow.sources.tables import ShopTables
+from shopflow.sources.runs import mark_complete, new_run_folder
+from shopflow.sources.tables import ShopTables, read_table, table_path
 
 SHOPPER_COLUMNS = [c.name for c in schema.TABLES["shopper"]]
 
@@ -168,6 +170,16 @@ def append_dataset_run(
     return out
 
 
+def keep_dataset(spark: SparkSession, tables: dict[str, DataFrame], out_folder: str) -> dict[str, DataFrame]:
+    """Write every table into a new run folder under ``out_folder``, with the completion marker
+    last, and return the tables as stored."""
+    run = new_run_folder(out_folder)
+    for name, df in tables.items():
+        df.write.parquet(table_path(run, name))
+    mark_complete(spark, run, list(tables))
+    return {name: read_table(spark, run, name) for name in tables}
+
+
 def dataset_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows per generated table."""
     frames = [
@@ -182,16 +194,18 @@ def dataset_summary(tables: dict[str, DataFrame]) -> DataFrame:
 
 def build_dataset_job(spark: SparkSession, folder: str) -> DataFrame:
     """A dataset as large as the one in ``folder`` (as many customers, orders and items, five
-    units per order on average), generated from its vocabularies; rows per table."""
+    units per order on average), generated from its vocabularies and kept under the
+    checkpoint folder; rows per table."""
     t = ShopTables(spark, folder)
     tables = build_dataset(
         t, t["shopper"].count(), t["placed_order"].count(), t["item"].count(), 5
     )
-    return dataset_summary(tables)
+    return dataset_summary(keep_dataset(spark, tables, f"{checkpoint_dir(spark)}/built-dataset"))
 
 
 def append_dataset_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The dataset of ``folder`` with a run a tenth of its size appended; rows per table."""
+    """The dataset of ``folder`` with a run a tenth of its size appended, kept under the
+    checkpoint folder; rows per table."""
     t = ShopTables(spark, folder)
     tables = append_dataset_run(
         t,
@@ -200,4 +214,4 @@ def append_dataset_run_job(spark: SparkSession, folder: str) -> DataFrame:
         max(1, t["item"].count() // 10),
         5,
     )
-    return dataset_summary(tables)
+    return dataset_summary(keep_dataset(spark, tables, f"{checkpoint_dir(spark)}/appended-dataset"))

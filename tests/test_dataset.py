@@ -10,7 +10,7 @@ from shopflow import schema
 from shopflow.operators import constraints as cs
 from shopflow.operators import reports
 from shopflow.plans import dataset as ds
-from shopflow.sources import install
+from shopflow.sources import install, runs
 from shopflow.sources.tables import ShopTables
 
 
@@ -76,3 +76,15 @@ def test_an_installed_shop_is_filled_from_its_seeds(spark, scratch_dir):
     assert {r.item_name for r in tables["item"].collect()} <= {"Pan dulce Hnos, C.A.", "Leche Hnos, C.A."}
     assert tables["placed_order"].where("delivery_address IS NOT NULL").count() == 30
     assert tables["order_item"].agg(F.sum("quantity")).first()[0] == 90
+
+
+def test_a_kept_dataset_is_read_back_whole(spark, scratch_dir):
+    tables = {
+        "unit": spark.createDataFrame([(1, "kg"), (2, None)], "id int, unit_name string"),
+        "box": spark.createDataFrame([], "id int, box_code string"),
+    }
+    stored = ds.keep_dataset(spark, tables, scratch_dir)
+    for name, df in tables.items():
+        assert sorted(stored[name].collect()) == sorted(df.collect())
+        assert runs.read_run_table(spark, scratch_dir, name).count() == df.count()
+    assert {tuple(r) for r in ds.dataset_summary(stored).collect()} == {("unit", 2), ("box", 0)}
