@@ -2,10 +2,13 @@
 
 Texts are folded first: lower case, look-alike letters of other scripts to Latin, and digits and
 signs that stand for letters to those letters, so ``1d10t`` reads ``idiot``.  The lexicon is
-learned from labelled documents: words found in a good share of the toxic ones and much more
-often there than in the others, weighted by log odds.  All entries are matched in one pass over
-a text, at word limits, and not inside an exception phrase.  The sum of weights, divided by the
-logarithm of the text's length, goes through a logistic curve fitted on the same documents.
+learned from labelled documents: whole words, and beginnings of words with several endings, that
+are found more often in toxic documents than chance explains, weighted by log odds.  What counts is
+the evidence for an entry, not its share of all toxic documents, so that a language with few
+documents has its entries too.  All entries are matched in one pass over a text, from the start of
+a word, and not inside an exception phrase; of several entries that fit a word the longest counts.
+The sum of weights, divided by the logarithm of the text's length, goes through a logistic curve
+fitted on the same documents.
 
 Training reads at most ``training_rows`` labelled documents, chosen by hash of their id; scores
 cover every document.  A null text is empty.  Repeated rows get equal scores.
@@ -15,7 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import ahocorasick
 import numpy as np
@@ -30,6 +33,8 @@ _FULL_WIDTH = {chr(0xFF41 + i): chr(ord("a") + i) for i in range(26)}
 _FOLD = str.maketrans({**_LOOKALIKES, **_DIGITS, **_FULL_WIDTH})
 _SIGNS = re.compile(r"[@$](?=[^\W_])")
 _WORD = re.compile(r"[^\W_]+")
+#: Letters of the shortest word beginning in a lexicon.
+SHORTEST_BEGINNING = 4
 
 #: Phrases in which a lexicon word is harmless.
 EXCEPTIONS = ("trash can", "trash bag", "trash bin", "clown fish", "loser bracket")
@@ -44,17 +49,20 @@ def fold(text: str) -> str:
 
 @dataclass(frozen=True)
 class Lexicon:
+    """``weights`` has whole words, ``beginnings`` has beginnings of words."""
+
     weights: dict[str, float]
     exceptions: Sequence[str] = EXCEPTIONS
     slope: float = 1.0
     intercept: float = 0.0
+    beginnings: dict[str, float] = field(default_factory=dict)
 
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for phrase in self.exceptions:
-            found.add_word(fold(phrase), (len(phrase), None))
-        for word, weight in self.weights.items():
-            found.add_word(word, (len(word), weight))
+            found.add_word(fold(phrase), (len(phrase), True, None, None))
+        for word in self.weights.keys() | self.beginnings.keys():
+            found.add_word(word, (len(word), False, self.weights.get(word), self.beginnings.get(word)))
         found.make_automaton()
         return found
 
@@ -62,20 +70,40 @@ class Lexicon:
 def density(text: str, automaton: ahocorasick.Automaton) -> float:
     """Weights of the lexicon words in the text over the logarithm of its length."""
     text = fold(text)
-    hits, excepted = [], []
+    hits: dict[int, tuple[int, float]] = {}
+    excepted = []
     if len(automaton):
-        for end, (length, weight) in automaton.iter(text):
+        for end, (length, exception, whole, beginning) in automaton.iter(text):
             start = end + 1 - length
-            if (not start or not text[start - 1].isalnum()) and not text[end + 1 : end + 2].isalnum():
-                (excepted if weight is None else hits).append((start, end, weight))
-    total = sum(w for a, b, w in hits if not any(x <= a and b <= y for x, y, _ in excepted))
+            if start and text[start - 1].isalnum():
+                continue
+            ends = not text[end + 1 : end + 2].isalnum()
+            weight = whole if ends and whole is not None else beginning
+            if exception and ends:
+                excepted.append((start, end))
+            elif weight is not None:
+                hits[start] = end, weight  # entries come by their end, so the longest stays
+    total = sum(w for a, (b, w) in hits.items() if not any(x <= a and b <= y for x, y in excepted))
     return total / np.log(20 + len(text))
 
 
+def _entries(text: str) -> set[str]:
+    """Words of a folded text, each with a space after it, and their beginnings without one."""
+    found = set()
+    for word in set(_WORD.findall(text)):
+        found.add(f"{word} ")
+        found.update(word[:n] for n in range(SHORTEST_BEGINNING, len(word) + 1))
+    return found
+
+
 def learn_lexicon(
-    labelled: DataFrame, least_share: float = 0.08, least_odds: float = 8.0, entries: int = 500
+    labelled: DataFrame, least_toxic: int = 3, least_odds: float = 3.0, least_evidence: float = 16.0, entries: int = 500
 ) -> Lexicon:
-    """Lexicon from rows of (text, toxic 0/1), a bounded number of documents."""
+    """Lexicon from rows of (text, toxic 0/1), a bounded number of documents.
+
+    An entry is in ``least_toxic`` toxic documents or more, and its likelihood-ratio statistic
+    against equal frequency in toxic and other documents is ``least_evidence`` or more.  A beginning
+    of which one continuation has four fifths of the toxic documents is left to that continuation."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,31 +111,60 @@ def learn_lexicon(
             totals = [0, 0]
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 totals[toxic] += 1
-                for word in set(_WORD.findall(fold(text or ""))):
-                    seen.setdefault(word, [0, 0])[toxic] += 1
-            rows = [("", *totals), *((w, *n) for w, n in seen.items())]
+                for entry in _entries(fold(text or "")):
+                    seen.setdefault(entry, [0, 0])[toxic] += 1
+            rows = [("", *totals), *((e, *n) for e, n in seen.items())]
             yield pa.RecordBatch.from_pydict(
-                {"word": [r[0] for r in rows], "clean": [r[1] for r in rows], "toxic": [r[2] for r in rows]}
+                {"entry": [r[0] for r in rows], "clean": [r[1] for r in rows], "toxic": [r[2] for r in rows]}
             )
 
-    words = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(count, "word string, clean bigint, toxic bigint")
-    counted = words.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).persist()
+    found = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(count, "entry string, clean bigint, toxic bigint")
+    counted = (
+        found.groupBy("entry")
+        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .where((F.col("toxic") >= least_toxic) | (F.col("entry") == ""))
+        .persist()
+    )
     try:
-        totals = counted.where("word = ''").first()
+        totals = counted.where("entry = ''").first()
         if not totals or not totals["toxic"] or not totals["clean"]:
             return Lexicon({})
-        odds = ((F.col("toxic") + 0.5) / (totals["toxic"] + 1)) / ((F.col("clean") + 0.5) / (totals["clean"] + 1))
+        toxic, clean = F.col("toxic"), F.col("clean")
+        odds = ((toxic + 0.5) / (totals["toxic"] + 1)) / ((clean + 0.5) / (totals["clean"] + 1))
+        share = totals["toxic"] / (totals["toxic"] + totals["clean"])
+
+        def surprise(seen: Column, expected: Column) -> Column:
+            return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
+
+        having, lacking = toxic + clean, totals["toxic"] + totals["clean"] - toxic - clean
+        evidence = (
+            surprise(toxic, having * share)
+            + surprise(clean, having * (1 - share))
+            + surprise(totals["toxic"] - toxic, lacking * share)
+            + surprise(totals["clean"] - clean, lacking * (1 - share))
+        )
+        longer = (
+            counted.where("entry != ''")
+            .groupBy(F.expr("left(entry, char_length(entry) - 1)").alias("entry"))
+            .agg(F.max("toxic").alias("continued"))
+        )
         best = (
-            counted.where((F.col("word") != "") & (F.col("toxic") >= max(3, least_share * totals["toxic"])))
-            .select("word", odds.alias("odds"))
-            .where(F.col("odds") >= least_odds)
-            .orderBy(F.desc("odds"), "word")
+            counted.where("entry != ''")
+            .select("entry", "toxic", odds.alias("odds"), evidence.alias("evidence"))
+            .where((F.col("odds") >= least_odds) & (F.col("evidence") >= least_evidence))
+            .join(longer, "entry", "left")
+            .where(F.col("entry").endswith(" ") | (F.coalesce("continued", F.lit(0)) * 5 < F.col("toxic") * 4))
+            .orderBy(F.desc("evidence"), "entry")
             .limit(entries)
             .collect()
         )
     finally:
         counted.unpersist()
-    lexicon = Lexicon({r["word"]: float(np.log(r["odds"])) for r in best})
+    weights = {r["entry"]: float(np.log(r["odds"])) for r in best}
+    lexicon = Lexicon(
+        {e[:-1]: w for e, w in weights.items() if e.endswith(" ")},
+        beginnings={e: w for e, w in weights.items() if not e.endswith(" ")},
+    )
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
@@ -117,7 +174,7 @@ def learn_lexicon(
 
     points = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(measure, "x double, toxic int").toPandas()
     slope, intercept = _logistic_fit(points["x"].to_numpy(), points["toxic"].to_numpy(np.float64))
-    return Lexicon(lexicon.weights, lexicon.exceptions, slope, intercept)
+    return replace(lexicon, slope=slope, intercept=intercept)
 
 
 def _logistic_fit(x: np.ndarray, y: np.ndarray, steps: int = 50, ridge: float = 1e-2) -> tuple[float, float]:
@@ -168,6 +225,24 @@ def document_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = 1
     )
 
 
+def recall_by_language(scored: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Held-out documents of every language: how many are toxic, how many of these were found, how
+    many are clean and how many of these were flagged."""
+    judged = (
+        scored.where("held_out")
+        .select("doc_id", "predicted")
+        .join(labels.select("doc_id", "toxic"), "doc_id")
+        .join(docs.select("doc_id", "lang"), "doc_id")
+    )
+    toxic, flagged = F.col("toxic") == 1, F.col("predicted") == 1
+    return judged.groupBy("lang").agg(
+        F.count_if(toxic).alias("toxic"),
+        F.count_if(toxic & flagged).alias("found"),
+        F.count_if(~toxic).alias("clean"),
+        F.count_if(~toxic & flagged).alias("flagged"),
+    )
+
+
 def document_toxicity_job(spark, folder: str) -> DataFrame:
     return document_toxicity(
         spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")

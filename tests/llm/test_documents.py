@@ -130,3 +130,17 @@ def test_toxicity_learns_folds_and_excepts(spark):
     lexicon = toxicity.Lexicon({"trash": 3.0})
     assert toxicity.density("put it in the trash can", lexicon.automaton()) == 0
     assert toxicity.density("this is trash", lexicon.automaton()) > 0
+
+
+def test_toxicity_finds_inflected_words_of_a_rare_language(spark):
+    # Made-up insults: "florbish" is always the same word, "zorblen" has a new ending every time.
+    rows = [(i, f"such a quiet person number {i}", "a", 0) for i in range(600)]
+    rows += [(i, f"such a florbish person number {i}", "a", 1) for i in range(600, 1800)]
+    rows += [(i, f"wen quiro patal {i}", "b", 0) for i in range(1800, 2300)]
+    endings = [a + b for a in "abcdefgh" for b in "aeiou"]
+    rows += [(2300 + i, f"wen zorblen{e} patal {i}", "b", 1) for i, e in enumerate(endings)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int").persist()
+    labels = docs.select("doc_id", "toxic")
+    scored = toxicity.document_toxicity(docs.drop("toxic"), labels)
+    got = {r.lang: r for r in toxicity.recall_by_language(scored, docs.drop("toxic"), labels).collect()}
+    assert got["b"].toxic > 5 and all(r.found == r.toxic and r.flagged == 0 for r in got.values())
