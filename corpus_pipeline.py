@@ -34,8 +34,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
-    return packing.pack_documents(docs)
+    """Tokenize the documents and pack them into training sequences that follow the mixed order."""
+    return packing.pack_documents(docs, order="position")
 
 
 STAGES = [

@@ -135,9 +135,10 @@ def interleave(docs: DataFrame, weights: dict[str, float] | None = None, block_r
 
 
 def mixed_documents(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """The rows of ``docs`` in mixed order: files and rows follow the schedule."""
+    """The rows of ``docs`` in mixed order, with their ``position``: files and rows follow the
+    schedule, and a reader that gets the files in another order can restore it by position."""
     placed = interleave(docs, weights)
-    return placed.repartitionByRange("position").sortWithinPartitions("position").select(*docs.columns)
+    return placed.repartitionByRange("position").sortWithinPartitions("position")
 
 
 def mixing_schedule_job(spark, folder: str) -> DataFrame:

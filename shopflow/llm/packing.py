@@ -1,12 +1,13 @@
 """Packing of token sequences for training, as vector bin packing.
 
 A sequence has three limits: tokens, segments (pieces of examples) and tokens that bear loss.
-Every task packs the examples of its own partition, so nothing is shuffled.  Examples are cut to
-what a sequence can hold; full pieces are sequences of their own, and the others wait in a pool.
-The open sequence takes the piece whose needs point most in the direction of the room that is
-left (greatest dot product of needs and room, both as shares of the limits).  When no piece fits
-any more, the head of one is cut off to fill the rest exactly.  A partition's last, incomplete
-sequence is split into sequences whose lengths are powers of two, which need no padding.
+Every task packs the examples of its own partition; they are shuffled only when an order is asked
+for, which the numbers of the sequences then follow.  Examples are cut to what a sequence can hold;
+full pieces are sequences of their own, and the others wait in a pool.  The open sequence takes the
+piece whose needs point most in the direction of the room that is left (greatest dot product of
+needs and room, both as shares of the limits).  When no piece fits any more, the head of one is cut
+off to fill the rest exactly.  A partition's last, incomplete sequence is split into sequences whose
+lengths are powers of two, which need no padding.
 """
 
 from __future__ import annotations
@@ -114,13 +115,18 @@ class Packer:
                         offset, room = 0, 1 << max(0, held.bit_length() - 1)
 
 
-def pack_documents(docs: DataFrame, limits: Limits = Limits(), tokenizer: str | None = None) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, limits: Limits = Limits(), tokenizer: str | None = None, order: str | None = None
+) -> DataFrame:
     """Tokenize the column ``text`` of every row, end it with id 0, and pack all ids.
 
     Returns one row per piece: doc_id, start (ids of the document before it), length, doc_tokens,
     sequence_id, offset (in the sequence) and ids (unsigned 32-bit little-endian).  A null text is
     empty and packs as its end mark; repeated rows are packed each.  ``tokenizer`` names a
-    tokenizer file that every executor can read."""
+    tokenizer file that every executor can read.  With ``order``, the name of a column, sequence_id
+    follows that column, give or take the pieces that wait for a place."""
+    if order is not None:
+        docs = docs.repartitionByRange(order).sortWithinPartitions(order)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = piece_tokenizer(tokenizer)

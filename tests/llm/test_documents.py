@@ -5,7 +5,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shopflow.llm import fingerprints, licences, mixing, packing, quality, toxicity
+from shopflow.llm.storage import stored
 from tests.llm.corpus import SCHEMA, WORD, corpus
 
 
@@ -89,6 +91,29 @@ def test_mixing_stays_within_a_block_of_the_weights(spark):
     assert abs(sum(r.source == "a" for r in got[:2000]) - 400) <= 8
 
 
+def test_packed_sequences_follow_the_mixed_order(spark):
+    # The large source is left alone at the end of the schedule, and its files are the largest.
+    rng = np.random.default_rng(3)
+    rows = [(i, " ".join(map(str, rng.integers(0, 10**6, 20))), "large") for i in range(8000)]
+    rows += [(8000 + i, "the same words again and again " * 10, f"small {i % 2}") for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    small = {i for i, _, source in rows if source != "large"}
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        mixed = stored(corpus_pipeline.mixed_documents(spark, docs, ""), "mixed")
+        pieces = corpus_pipeline.packed_sequences(spark, mixed, "").select("doc_id", "start", "sequence_id").collect()
+        in_order = [r.doc_id for r in mixed.orderBy("position").select("doc_id").collect()]
+    finally:
+        spark.conf.set(setting, before)
+    packed = [r.doc_id for r in sorted(pieces, key=lambda r: r.sequence_id) if r.start == 0]
+    assert sorted(packed) == sorted(in_order) == list(range(len(rows)))
+    for at in range(0, len(rows), 1200):
+        shares = [sum(i in small for i in ids[at : at + 1200]) / 1200 for ids in (packed, in_order)]
+        assert abs(shares[0] - shares[1]) < 0.1
+
+
 def test_fingerprints_survive_edits(spark, docs):
     rng = np.random.default_rng(2)
     text = " ".join("".join(rng.choice(list("abcdefgh"), 5)) for _ in range(400))
