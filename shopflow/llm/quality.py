@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 _SPACES = "[\\x20\\x09-\\x0D]+"
 REPEAT_WINDOW = 8
+#: Fewer repeated lines than this, such as a heading or a refrain, are no boilerplate list.
+LEAST_REPEATED_LINES = 3
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -137,7 +139,13 @@ BASE_RULES = (
 STYLE_RULES = (
     Rule("symbols", lambda t: symbol_count(t) * 5 > F.size(words(t))),
     Rule("capitals", lambda t: capital_count(t) * 10 > F.char_length(t).cast("long") * 4),
-    Rule("repeated_lines", lambda t: repeated_lines(t) * 10 > F.size(F.split(t, "\n")) * 3),
+    Rule(
+        "repeated_lines",
+        lambda t: let(
+            repeated_lines(t),
+            lambda n: (n >= LEAST_REPEATED_LINES) & (n * 10 > F.size(F.split(t, "\n")) * 3),
+        ),
+    ),
     Rule(
         "word_length",
         lambda t: let(

@@ -31,6 +31,13 @@ def test_quality_measures(spark, docs):
     assert quality.document_quality(docs.limit(0)).count() == 0
 
 
+def test_one_repeated_line_does_not_reject_a_short_text(spark):
+    long_line = " ".join(f"word{i}" for i in range(40))
+    texts = [f"All rights reserved.\n{long_line}\nAll rights reserved.", f"{long_line}\n" + "Read more\n" * 6]
+    judged = quality.document_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert {r.doc_id: (r.n_dup_lines, r.kept) for r in judged.collect()} == {0: (1, True), 1: (5, False)}
+
+
 def test_rules_that_reject_most_for_their_cost_come_first(spark):
     texts = spark.createDataFrame([("### " * 30,), ("plain words here " * 30,)] * 50, "text string")
     rules = [quality.Rule("never", lambda t: t == "no such text"), *[r for r in quality.STYLE_RULES if r.name == "symbols"]]
