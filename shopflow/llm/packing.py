@@ -115,23 +115,39 @@ class Packer:
                         offset, room = 0, 1 << max(0, held.bit_length() - 1)
 
 
+def _cut_prompts(data: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Offsets that cut every text in two, after its first ``lengths`` code points."""
+    points = np.flatnonzero((data & 0xC0) != 0x80)
+    after = np.searchsorted(points, offsets[:-1]) + np.clip(lengths, 0, len(points))
+    cuts = np.minimum(np.append(points, len(data))[np.minimum(after, len(points))], offsets[1:])
+    return np.append(np.column_stack([offsets[:-1], cuts]).ravel(), offsets[-1])
+
+
 def pack_documents(
-    docs: DataFrame, limits: Limits = Limits(), tokenizer: str | None = None, order: str | None = None
+    docs: DataFrame,
+    limits: Limits = Limits(),
+    tokenizer: str | None = None,
+    order: str | None = None,
+    prompt: str | None = None,
 ) -> DataFrame:
     """Tokenize the column ``text`` of every row, end it with id 0, and pack all ids.
 
     Returns one row per piece: doc_id, start (ids of the document before it), length, doc_tokens,
-    sequence_id, offset (in the sequence) and ids (unsigned 32-bit little-endian).  A null text is
-    empty and packs as its end mark; repeated rows are packed each.  ``tokenizer`` names a
-    tokenizer file that every executor can read.  With ``order``, the name of a column, sequence_id
-    follows that column, give or take the pieces that wait for a place."""
+    sequence_id, offset (in the sequence), loss_tokens (ids of the piece that bear loss) and ids
+    (unsigned 32-bit little-endian).  A null text is empty and packs as its end mark; repeated rows
+    are packed each.  ``tokenizer`` names a tokenizer file that every executor can read.  With
+    ``order``, the name of a column, sequence_id follows that column, give or take the pieces that
+    wait for a place.
+
+    ``prompt`` names a column with the length of the prompt that ``text`` begins with, in code points
+    (null for none).  Prompt and answer are tokenized apart, and the prompt's ids bear no loss."""
     if order is not None:
         docs = docs.repartitionByRange(order).sortWithinPartitions(order)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = piece_tokenizer(tokenizer)
         packer = Packer(limits, TaskContext.get().partitionId() << _PARTITION_SHIFT)
-        examples: dict[int, tuple[int | None, np.ndarray, int]] = {}
+        examples: dict[int, tuple[int | None, np.ndarray, int]] = {}  # doc_id, ids, ids of the prompt
         number = 0
 
         def rows() -> pa.RecordBatch:
@@ -139,6 +155,7 @@ def pack_documents(
             placed, packer.placed = packer.placed, []
             held = [examples[p[0]] for p in placed]
             columns = np.array(placed, np.int64).reshape(-1, 5)
+            quiet = np.array([h[2] for h in held], np.int64) - columns[:, 1]
             waiting = set(packer.pool[: packer.waiting, 0].tolist())
             for done in [e for e in examples if e not in waiting]:
                 del examples[done]
@@ -147,22 +164,29 @@ def pack_documents(
                     pa.array([h[0] for h in held], pa.int64()),
                     pa.array(columns[:, 1]),
                     pa.array(columns[:, 2]),
-                    pa.array([h[2] for h in held], pa.int64()),
+                    pa.array([len(h[1]) for h in held], pa.int64()),
                     pa.array(columns[:, 3]),
                     pa.array(columns[:, 4]),
+                    pa.array(columns[:, 2] - np.clip(quiet, 0, columns[:, 2])),
                     pa.array([h[1][p[1] : p[1] + p[2]].tobytes() for h, p in zip(held, placed)], pa.binary()),
                 ],
-                names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
+                names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "loss_tokens", "ids"],
             )
 
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
             for first, last, data, offsets in text_chunks(batch.column(1)):
-                ids, at = coder.encode(data, offsets)
+                if prompt is None:
+                    ids, at = coder.encode(data, offsets)
+                    starts, quiet = at, np.zeros(last - first, np.int64)
+                else:
+                    lengths = batch.column(2).slice(first, last - first).to_numpy(zero_copy_only=False)
+                    ids, at = coder.encode(data, _cut_prompts(data, offsets, lengths))
+                    starts, quiet = at[::2], at[1::2] - at[:-1:2]
                 for i in range(first, last):
-                    own = np.append(ids[at[i - first] : at[i - first + 1]], np.uint32(0))
-                    examples[number] = doc_ids[i], own, len(own)
-                    packer.add(number, len(own))
+                    own = np.append(ids[starts[i - first] : starts[i - first + 1]], np.uint32(0))
+                    examples[number] = doc_ids[i], own, int(quiet[i - first])
+                    packer.add(number, len(own), int(quiet[i - first]))
                     number += 1
                 if packer.placed:
                     yield rows()
@@ -170,13 +194,15 @@ def pack_documents(
         if packer.placed:
             yield rows()
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+    lengths = [] if prompt is None else [F.coalesce(F.col(prompt).cast("bigint"), F.lit(0))]
+    return docs.select(F.col("doc_id").cast("bigint"), "text", *lengths).mapInArrow(
         pack,
-        "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary",
+        "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
+        "loss_tokens bigint, ids binary",
     )
 
 
 def packed_pieces_job(spark, folder: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens, with a checksum of each piece's ids."""
     pieces = pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "loss_tokens")

@@ -83,6 +83,24 @@ def test_packer_keeps_all_three_limits():
     assert all(t <= 64 and s <= 3 and x <= 40 for t, s, x in held.values())
 
 
+def test_packing_examples_with_prompts_keeps_the_loss_limit(spark):
+    # Made-up prompts and answers.
+    coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = [(i, "Où est-ce ? 😀 " * (i % 9), " the answer is here" * (i % 7)) for i in range(200)] + [(200, None, "")]
+    examples = [(i, None if p is None else p + a, None if p is None else len(p)) for i, p, a in rows]
+    limits = packing.Limits(tokens=128, segments=8, loss_tokens=40)
+    docs = spark.createDataFrame(examples, "doc_id bigint, text string, prompt_length int")
+    loss, held, ids = Counter(), Counter(), defaultdict(list)
+    for r in sorted(packing.pack_documents(docs, limits, prompt="prompt_length").collect(), key=lambda r: r.start):
+        loss[r.doc_id] += r.loss_tokens
+        held[r.sequence_id] += r.loss_tokens
+        ids[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    for i, prompt, answer in rows:
+        first, second = (coder.encode(x or "", add_special_tokens=False).ids for x in (prompt, answer))
+        assert ids[i] == [*first, *second, 0] and loss[i] == len(second) + 1
+    assert max(held.values()) <= 40
+
+
 def test_mixing_stays_within_a_block_of_the_weights(spark):
     quotas = {"a": 500, "b": 333, "c": 150, "d": 17}
     slots = mixing.fair_slots(quotas)
