@@ -1,11 +1,11 @@
-"""Repeated byte strings found with a growing family of suffix arrays.
+"""Repeated byte strings found with a growing index of hash counts.
 
-New texts become a sorted array of sampled suffixes: one for each run of windows, ordered by the
-hash of its prefix, so equal prefixes of all texts are neighbours.  An entry holds how many
-suffixes share the prefix and, if they agree, the hash of what surrounds it.  Arrays form levels;
-when two levels are of equal generation, one scan merges them into the next generation, which
-shows the prefixes that both hold.  Each suffix is thus rewritten only log(batches) times.
-Prefixes held at least twice are where long matches can be; those are then compared exactly.
+New texts become a table of sampled hashes, one for each run of windows.  An entry holds how many
+runs share the hash and, if they agree, the hash of their content; it does not hold their places.
+Tables form levels; when two levels are of equal generation, they are merged into the next
+generation by adding the counts, so each entry is rewritten only log(batches) times.  Hashes held at
+least twice are where long matches can be; the windows there are then compared by their own hashes.
+The index serves one call: later texts cannot be matched against it.
 
 ``repeats.py`` describes the sampling and the comparison.  A null text is empty.
 """
@@ -28,13 +28,13 @@ BYTES = Unit(words=False, window=MATCH_BYTES, gram=32)
 
 
 class SuffixLevels:
-    """A family of sorted suffix arrays; ``levels`` holds (generation, array) from old to new."""
+    """Tables of counts per sampled hash; ``levels`` holds (generation, table) from old to new."""
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
 
     def add(self, runs: DataFrame) -> None:
-        """Sort a batch of runs into an array of its own, then merge levels of equal generation."""
+        """Count a batch of runs in a table of its own, then merge levels of equal generation."""
         array = runs.groupBy("key").agg(
             F.count(F.lit(1)).alias("n"),
             F.when(F.min("content") == F.max("content"), F.min("content")).alias("content"),
@@ -53,7 +53,7 @@ class SuffixLevels:
         return together.groupBy("key").agg(F.sum("n").alias("n"), F.when(agree, F.min("content")).alias("content"))
 
     def repeated(self) -> DataFrame:
-        """Prefixes that the family holds at least twice: key, n, and content if all agree."""
+        """Hashes that the levels hold at least twice: key, n, and content if all agree."""
         arrays = [array for _, array in self.levels]
         return (self._merged(arrays) if len(arrays) > 1 else arrays[0]).where("n > 1")
 
