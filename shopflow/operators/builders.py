@@ -281,14 +281,29 @@ def build_orders(
     )
 
 
+def signup_times(
+    spark: SparkSession, n: int, months: int = 10, seed: int = DEFAULT_SEED, as_of: dt.datetime = AS_OF
+) -> DataFrame:
+    """Sign-up times of ``n`` new customers, a uniform share of ``months`` months before ``as_of``.
+
+    A share of months is taken off as calendar months, then a rest of 30-day months as days and time:
+    a quarter of ten months is 2 months and 15 days.  Months stop at the last day of a shorter month.
+    Returns customer_no (from 1), share and time_inserted."""
+    rows = spark.range(1, n + 1).select(F.col("id").alias("customer_no"), keyed_uniform(seed, "signup", "id").alias("share"))
+    span = F.col("share") * months
+    whole = F.floor(span).cast("int")
+    rest = F.round((span - whole) * (30 * MICROS_PER_DAY)).cast("long")
+    return rows.withColumn("time_inserted", add_micros(ts_literal(as_of) - F.make_ym_interval(F.lit(0), whole), -rest))
+
+
 def expand_status_history(
-    orders: DataFrame, seed: int = DEFAULT_SEED, as_of: dt.datetime = AS_OF
+    orders: DataFrame, seed: int = DEFAULT_SEED, as_of: dt.datetime = AS_OF, fix_defects: bool = False
 ) -> DataFrame:
     """Each order's status events by its age at ``as_of``: placed at time_placed; then, by the
     first case that holds, nothing (under 1 h), a repeated 'order placed' within 4 h (under 5 h),
     confirmed within 4 h and in transit within 2 more days (under 5 days, with chance 0.8), or
-    those two and delivered within 3 more days.  Returns placed_order_id, seq,
-    status_catalog_id, status_time."""
+    those two and delivered within 3 more days.  ``fix_defects`` writes a confirmation where the
+    generator places an order again.  Returns placed_order_id, seq, status_catalog_id, status_time."""
     o = orders.select(F.col("id").alias("placed_order_id"), "time_placed").dropDuplicates(
         ["placed_order_id"]
     )
@@ -307,7 +322,7 @@ def expand_status_history(
     placed = ev(schema.PLACED, F.col("time_placed"))
     events = (
         F.when(age < MICROS_PER_HOUR, F.array(placed))
-        .when(age < 5 * MICROS_PER_HOUR, F.array(placed, ev(schema.PLACED, t_placed2)))
+        .when(age < 5 * MICROS_PER_HOUR, F.array(placed, ev(schema.CONFIRMED if fix_defects else schema.PLACED, t_placed2)))
         .when(
             (age < 5 * MICROS_PER_DAY) & stays,
             F.array(placed, ev(schema.CONFIRMED, t_conf), ev(schema.IN_TRANSIT, t_transit)),
@@ -521,6 +536,11 @@ def build_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     return build_customers(t, _count(t, "shopper"))
 
 
+def signup_times_job(spark: SparkSession, folder: str) -> DataFrame:
+    """As many sign-up times as the folder has shoppers."""
+    return signup_times(spark, _count(ShopTables(spark, folder), "shopper"))
+
+
 def build_items_job(spark: SparkSession, folder: str) -> DataFrame:
     """As many new items as the folder has items; their unit table is written to a run folder on
     the shared storage."""

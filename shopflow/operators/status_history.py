@@ -18,7 +18,7 @@ from shopflow.functions.timecols import MICROS_PER_HOUR, micros_between, ts_lite
 from shopflow.operators.order_facts import status_ids_named
 from shopflow.session import checkpoint_dir
 from shopflow.sources.runs import new_run_folder
-from shopflow.sources.tables import ShopTables, table_job
+from shopflow.sources.tables import ShopTables, one_per_id, table_job
 
 AS_OF = dt.datetime(2026, 12, 1)
 PAST_POINT = dt.datetime(2026, 9, 1)
@@ -225,6 +225,35 @@ def write_deduplicated_status(df: DataFrame, path: str) -> None:
     df.drop("copies").write.mode("overwrite").parquet(path)
 
 
+def repair_repeated_placements(order_status: DataFrame) -> DataFrame:
+    """The history with one row per event id, in which no order is placed twice and never confirmed.
+
+    Where an order has several placements and no confirmation, the earliest placement stays (ties: the
+    lowest id) and the others become confirmations, marked ``repaired``.  Repairing the result again
+    changes nothing."""
+    events = one_per_id(order_status.select("id", "placed_order_id", "status_catalog_id", "status_time", "details"))
+    placed = F.col("status_catalog_id") == schema.PLACED
+    affected = (
+        events.groupBy("placed_order_id")
+        .agg(
+            F.count_if(placed).alias("placements"),
+            F.count_if(F.col("status_catalog_id") == schema.CONFIRMED).alias("confirmations"),
+            F.min(F.when(placed, F.struct("status_time", "id"))).alias("first"),
+        )
+        .where("placements > 1 AND confirmations = 0")
+        .select("placed_order_id", F.col("first.id").alias("first_id"))
+    )
+    repaired = F.coalesce(placed & (F.col("id") != F.col("first_id")), F.lit(False))
+    return events.join(affected, "placed_order_id", "left").select(
+        "id",
+        "placed_order_id",
+        F.when(repaired, F.lit(schema.CONFIRMED).cast("long")).otherwise(F.col("status_catalog_id")).alias("status_catalog_id"),
+        "status_time",
+        "details",
+        repaired.alias("repaired"),
+    )
+
+
 _job = table_job
 
 
@@ -244,6 +273,14 @@ def dedupe_status_events_job(spark: SparkSession, folder: str) -> DataFrame:
     return kept
 
 
+def repair_repeated_placements_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the repaired history into a new folder on the shared storage; return it with the mark of
+    the rows that changed."""
+    path = f"{new_run_folder(checkpoint_dir(spark) + '/repaired-status')}/order_status.parquet"
+    repair_repeated_placements(ShopTables(spark, folder).raw("order_status")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # The same answers stated in SQL (DuckDB dialect) over the business tables registered as views
 # under their names; tests compare each job with its statement.
 
@@ -366,3 +403,16 @@ SELECT id, any_value(placed_order_id) AS placed_order_id,
        COUNT(*) AS copies
 FROM order_status GROUP BY id
 """
+
+REPEATED_PLACEMENTS_SQL = """
+WITH os AS (SELECT DISTINCT * FROM order_status),
+n AS (
+    SELECT *, COUNT(*) FILTER (status_catalog_id = 1) OVER o AS placements,
+           COUNT(*) FILTER (status_catalog_id = 2) OVER o AS confirmations,
+           row_number() OVER (PARTITION BY placed_order_id, status_catalog_id ORDER BY status_time, id) AS place
+    FROM os WINDOW o AS (PARTITION BY placed_order_id)),
+r AS (SELECT *, status_catalog_id = 1 AND placements > 1 AND confirmations = 0 AND place > 1 AS repaired FROM n)
+SELECT id, placed_order_id, CASE WHEN repaired THEN 2 ELSE status_catalog_id END AS status_catalog_id,
+       status_time, details, repaired
+FROM r
+"""

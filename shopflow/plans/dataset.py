@@ -8,7 +8,11 @@ employee; ``fix_defects=True`` makes the employees first (with their columns ali
 
 :func:`append_dataset_run` runs generation again on an existing dataset: new rows get ids after
 the current greatest ids (and box codes continue their running number), new orders may go to
-old or new customers, and the existing rows are returned unchanged.
+old or new customers, and the existing rows are returned unchanged.  :func:`keep_appended` stores
+only the new rows, beside the parts that hold the old ones.
+
+:func:`generate_shop_from_seeds` goes all the way from seed files to a checked shop: install, generate,
+write, validate what was written, and only then make it readable.
 """
 
 from __future__ import annotations
@@ -20,9 +24,11 @@ from pyspark.sql import functions as F
 
 from shopflow import schema
 from shopflow.operators import builders as b
+from shopflow.operators import constraints as cs
 from shopflow.operators.keys import next_id
 from shopflow.operators.ranking import positions
 from shopflow.session import checkpoint_dir
+from shopflow.sources.install import install_shop_dataset, installed_shop
 from shopflow.sources.provision import status_catalog_rows
 from shopflow.sources.runs import mark_complete, new_run_folder
 from shopflow.sources.tables import ShopTables, read_table, table_path
@@ -65,7 +71,7 @@ def _generate(
     pool = pool.where(F.col("delivery_city_id").isNotNull() & F.col("delivery_address").isNotNull())
     employees = _kept(b.build_employees(t, 10, seed, fix_defects, first_id=start["employee"]))
     orders = _kept(b.build_orders(t, n_orders, seed, as_of, customers=pool, first_id=start["placed_order"]))
-    history = b.expand_status_history(orders, seed, as_of)
+    history = b.expand_status_history(orders, seed, as_of, fix_defects)
     order_status = _numbered(
         history, [F.asc("placed_order_id"), F.asc("seq")], start["order_status"]
     ).select("id", "placed_order_id", "status_catalog_id", "status_time", F.lit(None).cast("string").alias("details"))
@@ -128,7 +134,7 @@ def _box_counter(box: DataFrame) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def append_dataset_run(
+def further_rows(
     t: ShopTables,
     n_customers: int,
     n_orders: int,
@@ -137,9 +143,9 @@ def append_dataset_run(
     seed: int = b.DEFAULT_SEED + 1,
     as_of: dt.datetime = b.AS_OF,
 ) -> dict[str, DataFrame]:
-    """Every business table of ``t`` with a further generation run appended: new ids continue
-    after each table's greatest id, the box code counter continues, new units are added only
-    for names not yet in the unit table."""
+    """The rows that a further generation run adds to ``t``, by table: ids continue after each
+    table's greatest id, the box code counter continues, and units are added only for names not
+    yet in the unit table."""
     start = {k: next_id(t.raw(k)) for k in schema.TABLES}
     new = _generate(
         t, n_customers, n_orders, n_items, avg_units, seed, as_of, True, start,
@@ -159,17 +165,47 @@ def append_dataset_run(
         "id", "item_name", "price", "item_photo", "description", F.col("_to").alias("unit_id")
     )
     new["unit"] = added.select(F.col("_new").alias("id"), "unit_name", F.lit(None).cast("string").alias("unit_short"))
-    out = {}
-    for table in schema.TABLES:
-        old = t.raw(table)
-        if table in new:
-            out[table] = old.unionByName(new[table].select(*old.columns))
-        else:
-            out[table] = old
+    return new
+
+
+def append_dataset_run(
+    t: ShopTables,
+    n_customers: int,
+    n_orders: int,
+    n_items: int,
+    avg_units: int = 5,
+    seed: int = b.DEFAULT_SEED + 1,
+    as_of: dt.datetime = b.AS_OF,
+) -> dict[str, DataFrame]:
+    """Every business table of ``t`` with :func:`further_rows` appended."""
+    new = further_rows(t, n_customers, n_orders, n_items, avg_units, seed, as_of)
+    old = {table: t.raw(table) for table in schema.TABLES}
+    out = {table: df.unionByName(new[table].select(*df.columns)) if table in new else df for table, df in old.items()}
     out["customer_personality"] = new["customer_personality"]
     return out
 
 
+def keep_appended(
+    spark: SparkSession, stored: dict[str, list[str]], new: dict[str, DataFrame], out_folder: str
+) -> dict[str, DataFrame]:
+    """Add the rows ``new`` to tables that lie in the folders ``stored`` (by table).
+
+    Only the new rows are written, into a new run folder under ``out_folder``; its marker lists them
+    after the folders that exist, which stay as they are.  Tables take the columns and types of their
+    first folder.  Returns the tables as they can be read now; a run that stops before its marker adds
+    nothing.  One run may append at a time."""
+    run = new_run_folder(out_folder)
+    parts = dict(stored)
+    for name, df in new.items():
+        if name in stored:
+            types = spark.read.parquet(stored[name][0]).schema
+            df = df.select(*[F.col(field.name).cast(field.dataType) for field in types])
+        df.write.parquet(table_path(run, name))
+        parts[name] = [*stored.get(name, []), table_path(run, name)]
+    mark_complete(spark, run, list(new), parts)
+    return {name: spark.read.parquet(*folders) for name, folders in parts.items()}
+
+
 def keep_dataset(spark: SparkSession, tables: dict[str, DataFrame], out_folder: str) -> dict[str, DataFrame]:
     """Write every table into a new run folder under ``out_folder``, with the completion marker
     last, and return the tables as stored."""
@@ -180,6 +216,70 @@ def keep_dataset(spark: SparkSession, tables: dict[str, DataFrame], out_folder:
     return {name: read_table(spark, run, name) for name in tables}
 
 
+class InvalidDataset(ValueError):
+    """A generated dataset breaks a declared constraint; ``run`` is the unfinished run's folder."""
+
+    def __init__(self, run: str, findings: list):
+        super().__init__(f"{run} was not completed; first findings: " + "; ".join(map(str, findings)))
+        self.run, self.findings = run, findings
+
+
+def keep_valid_dataset(spark: SparkSession, tables: dict[str, DataFrame], out_folder: str) -> dict[str, DataFrame]:
+    """Like :func:`keep_dataset`, but the run is completed only if the business tables, as they were
+    written, have all required values, unique ids and no reference without its parent.  Otherwise
+    :class:`InvalidDataset` is raised and no reader finds any of the tables."""
+    run = new_run_folder(out_folder)
+    for name, df in tables.items():
+        df.write.parquet(table_path(run, name))
+    written = {name: read_table(spark, run, name) for name in tables}
+    t = ShopTables.from_frames(spark, written)
+    checks = cs.check_not_null(t).unionByName(cs.check_primary_key(t)).unionByName(cs.check_foreign_key(t))
+    findings = checks.limit(10).collect()
+    if findings:
+        raise InvalidDataset(run, findings)
+    mark_complete(spark, run, list(tables))
+    return written
+
+
+def generate_shop_from_seeds(
+    spark: SparkSession,
+    seed_paths: dict[str, str],
+    out_folder: str,
+    n_customers: int,
+    n_orders: int,
+    n_items: int,
+    avg_units: int = 5,
+    seed: int = b.DEFAULT_SEED,
+    as_of: dt.datetime = b.AS_OF,
+) -> dict[str, DataFrame]:
+    """Install a shop from its seed files, fill every business table from the staged seeds, and keep
+    all tables or none.
+
+    The install and the shop are separate runs under ``out_folder``: ``install`` holds the staged
+    seeds, ``shop`` the generated tables.  Returns the tables as stored."""
+    installed, _ = install_shop_dataset(spark, seed_paths, f"{out_folder.rstrip('/')}/install")
+    tables = build_dataset(installed_shop(spark, installed), n_customers, n_orders, n_items, avg_units, seed, as_of)
+    return keep_valid_dataset(spark, tables, f"{out_folder.rstrip('/')}/shop")
+
+
+def order_overview(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per order of a generated shop: who ordered, where it goes, and how much it holds."""
+    lines = tables["order_item"].groupBy("placed_order_id").agg(
+        F.count("*").alias("lines"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("price").cast("decimal(20,2)").alias("value"),
+    )
+    orders = tables["placed_order"].select(
+        F.col("id").alias("placed_order_id"), "customer_id", F.col("delivery_city_id").alias("city_id"), "time_placed"
+    )
+    people = tables["shopper"].select(F.col("id").alias("customer_id"), "first_name", "last_name", "contact_phone")
+    cities = tables["city"].select(F.col("id").alias("city_id"), "city_name")
+    return orders.join(lines, "placed_order_id").join(people, "customer_id").join(cities, "city_id").select(
+        "placed_order_id", "customer_id", "first_name", "last_name", "contact_phone", "city_name", "time_placed",
+        "lines", "units", "value",
+    )
+
+
 def dataset_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows per generated table."""
     frames = [
@@ -204,14 +304,15 @@ def build_dataset_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_dataset_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The dataset of ``folder`` with a run a tenth of its size appended, kept under the
-    checkpoint folder; rows per table."""
+    """The dataset of ``folder`` with a run a tenth of its size appended; rows per table.  The new rows
+    are kept under the checkpoint folder, the old ones stay where they are."""
     t = ShopTables(spark, folder)
-    tables = append_dataset_run(
+    new = further_rows(
         t,
         max(1, t["shopper"].count() // 10),
         max(1, t["placed_order"].count() // 10),
         max(1, t["item"].count() // 10),
         5,
     )
-    return dataset_summary(keep_dataset(spark, tables, f"{checkpoint_dir(spark)}/appended-dataset"))
+    stored = {table: [table_path(folder, table)] for table in schema.TABLES}
+    return dataset_summary(keep_appended(spark, stored, new, f"{checkpoint_dir(spark)}/appended-dataset"))

@@ -127,6 +127,16 @@ TABLES: dict[str, list[Column]] = {
     ],
 }
 
+# Notes about orders.  No seed or generator fills this table, so it is not part of a shop's tables.
+NOTES: list[Column] = [
+    _c("id", LONG, True),
+    _c("placed_order_id", LONG, True),
+    _c("employee_id", LONG),
+    _c("customer_id", LONG),
+    _c("note_time", TS, True),
+    _c("note_text", TEXT, True),
+]
+
 # Foreign keys: (child table, child column, parent table); the parent column is always ``id``.
 REFERENCES: list[tuple[str, str, str]] = [
     ("item", "unit_id", "unit"),

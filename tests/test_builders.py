@@ -204,3 +204,14 @@ def test_scaled_max_edge_weights(spark):
     assert dict(sm.scaled_max_chances(zeros, "id", "w").toPandas().values.tolist()) == {1: 0.0, 2: 1.0}
     one = spark.createDataFrame([(9, 3.0)], "id long, w double")
     assert dict(sm.scaled_max_chances(one, "id", "w").toPandas().values.tolist()) == {9: 1.0}
+
+
+def test_signup_times_take_off_months_then_days(spark):
+    rows = b.signup_times(spark, 100_000).collect()
+    assert [r.customer_no for r in rows] == list(range(1, 100_001))
+    assert abs(sum(r.share for r in rows) / len(rows) - 0.5) < 4 * (1 / 12 / len(rows)) ** 0.5
+    for r in rows[::97]:
+        whole, rest = divmod(r.share * 10, 1)
+        month = 12 - int(whole)
+        start = dt.datetime(2026, month, 1)
+        assert abs(start - dt.timedelta(days=30 * rest) - r.time_inserted) < dt.timedelta(seconds=0.1)
