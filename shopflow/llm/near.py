@@ -111,18 +111,20 @@ def similarity(bits: Column, other: Column) -> Column:
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose full sets are similar enough."""
+    """Keep the pairs whose full sets are similar enough.  Sets are held for a few pairs at a time, as
+    a batch may hold thousands of pairs with both their texts."""
     for batch in batches:
-        sides = []
-        for side in (2, 3):
-            sets = []
-            for _, _, shingles, at in shingle_sets(batch.column(side)):
-                sets.extend(np.split(shingles, at[1:-1]))
-            sides.append(sets)
         keep = []
-        for a, b in zip(*sides):
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            keep.append(common > 0 and 100 * common >= 75 * (len(a) + len(b) - common))
+        for start in range(0, batch.num_rows, PAIRS):
+            sides = []
+            for side in (2, 3):
+                sets = []
+                for _, _, shingles, at in shingle_sets(batch.column(side).slice(start, PAIRS)):
+                    sets.extend(np.split(shingles, at[1:-1]))
+                sides.append(sets)
+            for a, b in zip(*sides):
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                keep.append(common > 0 and 100 * common >= 75 * (len(a) + len(b) - common))
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -190,6 +192,8 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+#: Pairs whose full sets a task holds at a time.
+PAIRS = 64
 #: Documents of one key that are compared with each other in one step.
 BLOCK = 1024
 
