@@ -1,6 +1,8 @@
 """Incremental tables kept up to date batch by batch, without a table format that supports
-MERGE: every merge writes a new complete version of the table (readers take the newest
-complete one), and every append is committed by a marker written after its rows.
+MERGE.  A merged table is stored in parts by range of ids.  A merge reads and rewrites only the parts
+that its batch touches; the marker of the new version lists them beside the untouched parts of earlier
+versions.  Recent ids change most, so the bytes written follow the batch, not the table.  Every append
+is committed by a marker written after its rows.  One job may merge into a table at a time.
 
 * :func:`merge_status_events` keeps each order's current status from batches of status
   events.  The state holds, per order, the latest event and the ids of its events, so
@@ -14,25 +16,54 @@ complete one), and every append is committed by a marker written after its rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.sources.runs import finished, latest_complete_run, mark_complete, new_run_folder
+from shopflow.sources.runs import finished, latest_complete_run, mark_complete, new_run_folder, table_parts
 
-STATE_TABLE = "state"
+#: Ids in one part of a merged table; a table keeps the value it was begun with.
+IDS_PER_PART = 1_000_000
+#: The part without rows that holds the columns.
+_COLUMNS = "columns"
 
 
 def read_version(spark: SparkSession, folder: str) -> DataFrame | None:
     """The newest complete version of a merged table, or None if there is none."""
-    run = latest_complete_run(spark, folder)
-    return None if run is None else spark.read.parquet(f"{run}/{STATE_TABLE}")
+    if latest_complete_run(spark, folder) is None:
+        return None
+    return spark.read.parquet(*[path for paths in table_parts(spark, folder).values() for path in paths])
 
 
-def write_version(spark: SparkSession, folder: str, df: DataFrame) -> str:
+def merge_parts(
+    spark: SparkSession,
+    folder: str,
+    key: str,
+    batch: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    start: DataFrame | None,
+) -> str:
+    """Write the newest version of the table under ``folder``: ``merge(rows, batch)``, where ``rows``
+    are those in the parts that hold the batch's keys, or all of ``start`` for a new table.  Returns
+    the version's folder."""
+    part = F.floor(F.col(key) / IDS_PER_PART).cast("string")
+    stored: dict[str, list[str]] = {}
+    if latest_complete_run(spark, folder) is not None:
+        stored = table_parts(spark, folder)
+        touched = {str(row[0]) for row in batch.select(part).distinct().collect()}
+        start = spark.read.parquet(*stored[_COLUMNS], *[path for name in touched for path in stored.get(name, [])])
+    elif start is None:
+        raise ValueError("no table to merge into")
     run = new_run_folder(folder)
-    df.write.parquet(f"{run}/{STATE_TABLE}")
-    mark_complete(spark, run, [STATE_TABLE])
+    merged = merge(start, batch).withColumn("part", F.coalesce(part, F.lit("None")))
+    if not stored:
+        stored[_COLUMNS] = [f"{run}/{_COLUMNS}"]
+        merged.drop("part").limit(0).write.parquet(*stored[_COLUMNS])
+    merged.repartitionByRange(key).write.partitionBy("part").parquet(f"{run}/rows")
+    types = merged.schema
+    names = [row[0] for row in spark.read.schema(types).parquet(f"{run}/rows").select("part").distinct().collect()]
+    mark_complete(spark, run, [], stored | {name: [f"{run}/rows/part={name}"] for name in names})
     return run
 
 
@@ -71,11 +102,8 @@ def merge_status_state(state: DataFrame, batch: DataFrame) -> DataFrame:
 def merge_status_events(spark: SparkSession, state_folder: str, events: DataFrame) -> str:
     """Merge one batch of status events into the state table kept under ``state_folder`` and
     write the result as its newest version; returns the version folder."""
-    current = read_version(spark, state_folder)
-    if current is None:
-        current = spark.createDataFrame([], _STATE_SCHEMA)
-    merged = merge_status_state(current, status_batch_state(events))
-    return write_version(spark, state_folder, merged)
+    empty = spark.createDataFrame([], _STATE_SCHEMA)
+    return merge_parts(spark, state_folder, "placed_order_id", status_batch_state(events), merge_status_state, empty)
 
 
 def current_status_view(state: DataFrame, status_catalog: DataFrame) -> DataFrame:
@@ -131,12 +159,9 @@ def merge_updates(
 ) -> str:
     """Merge ``updates`` into the newest version of the table under ``folder`` (or into
     ``base`` when there is none yet) and write the result as the newest version."""
-    current = read_version(spark, folder)
-    if current is None:
-        if base is None:
-            raise ValueError("no table to merge into")
-        current = base
-    return write_version(spark, folder, merge_by_id(current, updates, set_columns, required))
+    return merge_parts(
+        spark, folder, "id", updates, lambda rows, new: merge_by_id(rows, new, set_columns, required), base
+    )
 
 
 # Order-line facts ------------------------------------------------------------------------------

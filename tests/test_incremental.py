@@ -8,6 +8,8 @@ import os
 from pyspark.sql import functions as F
 
 from shopflow.plans import incremental as inc
+from shopflow.sources import runs
+from shopflow.streaming.sinks import KeyedBatchSink
 
 T = dt.datetime(2026, 5, 1)
 EVENTS = "id long, placed_order_id long, status_catalog_id long, status_time timestamp_ntz"
@@ -51,6 +53,27 @@ def test_merge_by_id_updates_and_inserts_only_complete_rows(spark):
     assert sorted(tuple(r) for r in once.collect()) == sorted(tuple(r) for r in twice.collect())
 
 
+def test_a_merge_rewrites_only_the_parts_it_touches(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(inc, "IDS_PER_PART", 10)
+    first = inc.merge_status_events(spark, scratch_dir, _events(spark, [(i, i, 1, T) for i in range(40)]))
+    second = inc.merge_status_events(spark, scratch_dir, _events(spark, [(90, 12, 2, T), (91, 55, 1, T)]))
+    assert inc.read_version(spark, scratch_dir).count() == 41
+    written = {part: paths[0].startswith(second) for part, paths in runs.table_parts(spark, scratch_dir).items()}
+    assert written == {"columns": False, "0": False, "1": True, "2": False, "3": False, "5": True}
+    assert len(os.listdir(first)) == 3  # the earlier version stays
+    inc.merge_status_events(spark, scratch_dir, _events(spark, []))
+    assert inc.read_version(spark, scratch_dir).count() == 41
+
+
+def test_sink_reads_from_its_newest_snapshot(spark, scratch_dir):
+    sink = KeyedBatchSink(scratch_dir, ["k"], snapshot_every=2)
+    for i in (0, 1, 2, 1):  # the replayed batch changes nothing
+        sink(spark.createDataFrame([(i, "new"), (9, f"from {i}")], "k int, v string"), i)
+    assert sorted(map(tuple, sink.read(spark).collect())) == [(0, "new"), (1, "new"), (2, "new"), (9, "from 2")]
+    read = {path.split("/")[-2].rsplit("-", 1)[0] for path in sink.read(spark).inputFiles()}
+    assert read == {"snapshot-000000000001", "batch-000000000002"}
+
+
 def test_order_facts_append_exactly_once(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "facts")
     orders = spark.createDataFrame(
