@@ -86,10 +86,12 @@ def schedule(blocks: dict[str | None, int], weights: dict[str | None, float], pe
 
 def interleave(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``position``, the place of every row in the mixed corpus (unique; gaps follow blocks
-    that are not full).  ``weights`` maps values of ``source`` to target weights."""
+    that are not full).  ``weights`` maps values of ``source`` to target weights.  A column
+    ``position`` that ``docs`` has already gives way to the new one."""
     spark = docs.sparkSession
     cells = docs.count() // _CELL_ROWS + 1
-    mixed = docs.withColumn("_key", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    mixed = docs.select(F.struct(*columns).alias("_doc"), "source", F.xxhash64(*columns).alias("_key"))
     mixed = mixed.withColumn("_cell", F.pmod("_key", F.lit(cells)))
     # Rows are numbered within small cells of a source; the cells' counts give the offsets.
     counts = mixed.groupBy("source", "_cell").agg(F.count(F.lit(1)).alias("_n"))
@@ -129,7 +131,7 @@ def interleave(docs: DataFrame, weights: dict[str, float] | None = None, block_r
         + F.get("_slots", (local % quota).cast("int"))
     )
     return placed.select(
-        *[F.col(f"`{c}`") for c in docs.columns],
+        *[F.col(f"_doc.`{c}`").alias(c) for c in docs.columns if c.lower() != "position"],
         (slot * block_rows + F.col("_row") % block_rows).cast("long").alias("position"),
     )
 

@@ -37,9 +37,10 @@ def piece_tokenizer(path: str | None = None) -> PieceTokenizer:
     return _loaded[path]
 
 
-def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _piece_starts(data: np.ndarray, offsets: np.ndarray, special: list[bytes]) -> np.ndarray:
     """Where pieces start: at every text, at white space after another character, and at
-    punctuation after a letter or digit.  A character of two or more bytes that may itself be
+    punctuation after a letter or digit.  The string of a special token is a piece of its own, as it
+    has one id.  A character of two or more bytes that may itself be
     white space (U+0085, U+00A0, and those starting with E1, E2 or E3) never ends a piece."""
     space = WHITE_SPACE[data]
     cut = np.zeros(len(data), bool)
@@ -51,6 +52,16 @@ def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     # U+001C to U+001F are white space to some readers and not to others.
     wide[1:] |= (data[:-1] >= 0x1C) & (data[:-1] <= 0x1F)
     cut &= ~wide
+    raw = data.tobytes()
+    for token in special:
+        at = raw.find(token)
+        while at >= 0:
+            end = at + len(token)
+            if np.searchsorted(offsets, at, "right") == np.searchsorted(offsets, end - 1, "right"):
+                cut[at + 1 : end] = False
+                cut[at] = True
+                cut[end : end + 1] = True
+            at = raw.find(token, at + 1)
     cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
     return np.flatnonzero(cut)
 
@@ -59,7 +70,7 @@ class PieceTokenizer:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.keys = np.zeros(_SLOTS, np.uint64)
         self.place = np.zeros(_SLOTS, np.int64)  # start in ``ids`` times 256, plus the length
@@ -91,7 +102,7 @@ class PieceTokenizer:
         the total at the end)."""
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        starts = _piece_starts(data, offsets)
+        starts = _piece_starts(data, offsets, self.special)
         ends = np.append(starts[1:], len(data))
         keys = word_hashes(data, starts, ends)
         slots = (keys & np.uint64(_SLOTS - 1)).astype(np.int64)

@@ -35,6 +35,8 @@ _SIGNS = re.compile(r"[@$](?=[^\W_])")
 _WORD = re.compile(r"[^\W_]+")
 #: Letters of the shortest word beginning in a lexicon.
 SHORTEST_BEGINNING = 4
+#: Letters of the longest beginnings that are counted at first.
+FIRST_BEGINNINGS = 16
 
 #: Phrases in which a lexicon word is harmless.
 EXCEPTIONS = ("trash can", "trash bag", "trash bin", "clown fish", "loser bracket")
@@ -87,12 +89,16 @@ def density(text: str, automaton: ahocorasick.Automaton) -> float:
     return total / np.log(20 + len(text))
 
 
-def _entries(text: str) -> set[str]:
-    """Words of a folded text, each with a space after it, and their beginnings without one."""
+def _entries(text: str, grown: set[str] | None = None, longest: int = FIRST_BEGINNINGS) -> set[str]:
+    """Words of a folded text, each with a space after it, and their beginnings of up to ``longest``
+    letters without one; or, with ``grown``, only longer beginnings that continue one of these."""
     found = set()
     for word in set(_WORD.findall(text)):
-        found.add(f"{word} ")
-        found.update(word[:n] for n in range(SHORTEST_BEGINNING, len(word) + 1))
+        if grown is None:
+            found.add(f"{word} ")
+            found.update(word[:n] for n in range(SHORTEST_BEGINNING, min(len(word), longest) + 1))
+        elif word[: longest // 2] in grown:
+            found.update(word[:n] for n in range(longest // 2 + 1, min(len(word), longest) + 1))
     return found
 
 
@@ -103,29 +109,43 @@ def learn_lexicon(
 
     An entry is in ``least_toxic`` toxic documents or more, and its likelihood-ratio statistic
     against equal frequency in toxic and other documents is ``least_evidence`` or more.  A beginning
-    of which one continuation has four fifths of the toxic documents is left to that continuation."""
+    of which one continuation has four fifths of the toxic documents is left to that continuation.
+    Beginnings grow to twice their length only where enough toxic documents have them, so a very long
+    word, as in encoded data, costs no more than its text."""
+
+    def counts(grown: set[str] | None, longest: int) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                seen: dict[str, list[int]] = {}
+                totals = [0, 0]
+                for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    totals[toxic] += 1
+                    for entry in _entries(fold(text or ""), grown, longest):
+                        seen.setdefault(entry, [0, 0])[toxic] += 1
+                rows = [(e, *n) for e, n in seen.items()]
+                if grown is None:
+                    rows.append(("", *totals))
+                yield pa.RecordBatch.from_pydict(
+                    {"entry": [r[0] for r in rows], "clean": [r[1] for r in rows], "toxic": [r[2] for r in rows]},
+                    pa.schema([("entry", pa.string()), ("clean", pa.int64()), ("toxic", pa.int64())]),
+                )
+
+        found = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(count, "entry string, clean bigint, toxic bigint")
+        return (
+            found.groupBy("entry")
+            .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+            .where((F.col("toxic") >= least_toxic) | (F.col("entry") == ""))
+            .persist()
+        )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: dict[str, list[int]] = {}
-            totals = [0, 0]
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                totals[toxic] += 1
-                for entry in _entries(fold(text or "")):
-                    seen.setdefault(entry, [0, 0])[toxic] += 1
-            rows = [("", *totals), *((e, *n) for e, n in seen.items())]
-            yield pa.RecordBatch.from_pydict(
-                {"entry": [r[0] for r in rows], "clean": [r[1] for r in rows], "toxic": [r[2] for r in rows]}
-            )
-
-    found = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(count, "entry string, clean bigint, toxic bigint")
-    counted = (
-        found.groupBy("entry")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where((F.col("toxic") >= least_toxic) | (F.col("entry") == ""))
-        .persist()
-    )
+    longest = FIRST_BEGINNINGS
+    steps = [counts(None, longest)]
+    counted = steps[0]
     try:
+        while grown := {r["entry"] for r in steps[-1].where(~F.col("entry").endswith(" ") & (F.char_length("entry") == longest)).select("entry").collect()}:
+            longest *= 2
+            steps.append(counts(grown, longest))
+            counted = counted.unionByName(steps[-1])
         totals = counted.where("entry = ''").first()
         if not totals or not totals["toxic"] or not totals["clean"]:
             return Lexicon({})
@@ -159,7 +179,8 @@ def learn_lexicon(
             .collect()
         )
     finally:
-        counted.unpersist()
+        for step in steps:
+            step.unpersist()
     weights = {r["entry"]: float(np.log(r["odds"])) for r in best}
     lexicon = Lexicon(
         {e[:-1]: w for e, w in weights.items() if e.endswith(" ")},

@@ -46,7 +46,6 @@ def test_rules_that_reject_most_for_their_cost_come_first(spark):
 
 def test_packing_is_an_exact_round_trip(spark, docs):
     coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coder.encode_special_tokens = True
     pieces, sequences = defaultdict(dict), defaultdict(dict)
     for r in packing.pack_documents(docs).collect():
         pieces[r.doc_id][r.start] = np.frombuffer(r.ids, "<u4")
@@ -65,6 +64,18 @@ def test_packing_is_an_exact_round_trip(spark, docs):
         assert end <= 1024 and end & (end - 1) == 0
 
 
+def test_special_tokens_in_a_text_have_their_own_id(spark):
+    coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    end = "<|endoftext|>"
+    texts = [f"a{end}b", f"one {end} two.", f"{end}{end}", f"ends <|endo", "ftext|> begins", f"é{end}ñ <|end", end[:-1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    found = defaultdict(list)
+    for r in packing.pack_documents(docs).orderBy("doc_id", "start").collect():
+        found[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert found[0] == [64, 50256, 65, 0]
+    assert dict(found) == {i: [*coder.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
 def test_packer_keeps_all_three_limits():
     limits = packing.Limits(tokens=64, segments=3, loss_tokens=40)
     packer = packing.Packer(limits)
@@ -116,6 +127,15 @@ def test_mixing_stays_within_a_block_of_the_weights(spark):
     assert abs(sum(r.source == "a" for r in got[:2000]) - 400) <= 8
 
 
+def test_mixing_keeps_columns_with_clashing_names(spark):
+    rows = [(i, f"s{i % 2}", 7, "k", 1, "c", "d") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, position int, _key string, _row int, _cell string, `a.b` string")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == ["doc_id", "source", "_key", "_row", "_cell", "a.b", "position"]
+    assert mixed.select("position").distinct().count() == 20
+    assert {tuple(r)[2:6] for r in mixed.collect()} == {("k", 1, "c", "d")}
+
+
 def test_packed_sequences_follow_the_mixed_order(spark):
     # The large source is left alone at the end of the schedule, and its files are the largest.
     rng = np.random.default_rng(3)
@@ -194,3 +214,12 @@ def test_toxicity_finds_inflected_words_of_a_rare_language(spark):
     scored = toxicity.document_toxicity(docs.drop("toxic"), labels)
     got = {r.lang: r for r in toxicity.recall_by_language(scored, docs.drop("toxic"), labels).collect()}
     assert got["b"].toxic > 5 and all(r.found == r.toxic and r.flagged == 0 for r in got.values())
+
+
+def test_a_lexicon_is_learned_beside_very_long_words(spark):
+    """One word of 200,000 letters has beginnings of 20 GB together; made-up words stand for insults."""
+    long = "ab" * 100_000
+    shared = "grumble" * 6
+    rows = [(f"you {shared}{i} there", 1) for i in range(30)] + [(f"you are kind {i} there", 0) for i in range(60)] + [(long, 1), (long, 0)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert shared in lexicon.beginnings
