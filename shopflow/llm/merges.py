@@ -216,52 +216,64 @@ def tokens_by_id(path: str | None = None) -> dict[int, bytes]:
     return _tokens[key]
 
 
-def _in_parts(keys: pa.Array, values: Iterable[bytes], name: str) -> Iterator[pa.RecordBatch]:
-    """Rows of doc_id and a binary column, a few megabytes at a time."""
+def _with_columns(batch: pa.RecordBatch, rows: Iterable[tuple[bytes, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` with binary columns after the others, a few megabytes at a time."""
     first, held, size = 0, [], 0
-    for value in values:
-        held.append(value)
-        size += len(value)
-        if size > _OUTPUT_BYTES:
-            yield pa.RecordBatch.from_arrays([keys.slice(first, len(held)), pa.array(held, pa.binary())], ["doc_id", name])
-            first, held, size = first + len(held), [], 0
-    if held:
-        yield pa.RecordBatch.from_arrays([keys.slice(first, len(held)), pa.array(held, pa.binary())], ["doc_id", name])
+    for number, row in enumerate(rows, 1):
+        held.append(row)
+        size += sum(map(len, row))
+        if size > _OUTPUT_BYTES or number == batch.num_rows:
+            made = [pa.array(column, pa.binary()) for column in zip(*held)]
+            columns = [*batch.slice(first, len(held)).columns, *made]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *names])
+            first, held, size = number, [], 0
 
 
-def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def decoded(ids: bytes | None, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that ids (little-endian unsigned 32-bit integers) stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
+def encode_texts(docs: DataFrame, vocabulary: str | None = None, read_back: bool = False) -> DataFrame:
     """doc_id and the ``ids`` of every whole ``text`` (little-endian unsigned 32-bit integers).
 
     A null text is empty and has no ids; repeated rows are encoded each.  ``vocabulary`` names a file
     of ranks that every executor can read.  Special tokens are never written: their strings in a text
-    are ordinary text."""
+    are ordinary text.  Letters and digits are those of the installed ``regex``, so characters newer
+    than another splitter's tables may be split differently there.  With ``read_back`` a column
+    ``decoded`` has the bytes that the ids stand for, to be compared with the text."""
+    names = ["ids", "decoded"] if read_back else ["ids"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = merge_replay(vocabulary)
+        tokens = tokens_by_id(vocabulary) if read_back else {}
         for batch in batches:
-            yield from _in_parts(batch.column(0), coder.encode(t.as_py() for t in batch.column(1)), "ids")
+            found = coder.encode(text.as_py() for text in batch.column(1))
+            rows = ((ids, decoded(ids, tokens)) if read_back else (ids,) for ids in found)
+            yield from _with_columns(batch.select([0]), rows, names)
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, "doc_id bigint, ids binary")
+    schema = "doc_id bigint, " + ", ".join(f"{name} binary" for name in names)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """All columns of ``encoded`` and ``decoded``, the bytes that its ``ids`` stand for.
+    """doc_id, ids and ``decoded``, the bytes that the ids stand for.
 
     Ids cut at any place give bytes, which need not be whole characters.  Null ids are none; an id
     that is not in the vocabulary fails."""
 
-    @F.pandas_udf("binary")
-    def decoded(column):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = tokens_by_id(vocabulary)
-        return column.map(lambda ids: b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())))
+        for batch in batches:
+            yield from _with_columns(batch, ((decoded(ids.as_py(), tokens),) for ids in batch.column(1)), ["decoded"])
 
-    return encoded.withColumn("decoded", decoded("ids"))
+    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids binary, decoded binary")
 
 
 def encoded_texts_job(spark, folder: str) -> DataFrame:
     """Every document encoded and decoded again, as digests: doc_id, n_tokens, ids_sha256 and
     decoded_sha256."""
-    rows = decode_ids(encode_texts(spark.read.parquet(f"{folder}/documents.parquet")))
+    rows = encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), read_back=True)
     return rows.select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),

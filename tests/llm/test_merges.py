@@ -49,4 +49,5 @@ def test_documents_round_trip(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, ids string")
     got = merges.decode_ids(merges.encode_texts(docs)).collect()
     assert sorted((r.doc_id, bytes(r.decoded)) for r in got) == sorted((i, (t or "").encode()) for i, t, _ in rows)
+    assert sorted(map(tuple, merges.encode_texts(docs, read_back=True).collect())) == sorted(map(tuple, got))
     assert merges.decode_ids(merges.encode_texts(docs.limit(0))).count() == 0
