@@ -48,6 +48,7 @@ SHARD_BYTES = 4 << 20
 # 8 bits of its number of windows less one.
 _START_BITS, _COUNT_BITS = 40, 8
 _MARK = -1
+RUNS = "key bigint, content bigint, doc_id bigint, place bigint"
 _RANGES = "doc_id bigint, tag int, begin bigint, end bigint"
 
 
@@ -87,8 +88,18 @@ def _close_twins(grams: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.unique(value[1:][twin])
 
 
+def _in_byte_order(data: np.ndarray, grams: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Keys that sort like the text from each window's least gram on: the gram's first four bytes,
+    then half of its hash.  The first bit is turned, as Spark compares signed numbers."""
+    windows = np.lib.stride_tricks.sliding_window_view(grams, width)
+    least = np.concatenate([windows[starts[i : i + 4096]].argmin(axis=1) for i in range(0, len(starts), 4096)]) + starts
+    head = np.ascontiguousarray(data[least[:, None] + np.arange(4)]).view(">u4").ravel().astype(np.uint64)
+    return (head ^ np.uint64(1 << 31)) << np.uint64(32) | grams[least] >> np.uint64(32)
+
+
 def window_runs(texts: DataFrame, unit: Unit) -> DataFrame:
-    """key, content, doc_id and place of every run of windows.
+    """key, content, doc_id and place of every run of windows.  Keys of byte windows sort like the
+    text at the run's least gram.
 
     A run that may hold the same window twice, as in text that loops, is followed by a mark with
     another content, so that its key is always compared window by window."""
@@ -128,7 +139,7 @@ def window_runs(texts: DataFrame, unit: Unit) -> DataFrame:
                 rows = texts_here[own]
                 looped = np.flatnonzero(np.isin(keys[starts], _close_twins(grams, keys)))
                 place = (tags[first + rows] << (_START_BITS + _COUNT_BITS)) | ((starts - at[rows]) << _COUNT_BITS) | (counts - 1)
-                key = keys[starts]
+                key = keys[starts] if unit.words or not len(starts) else _in_byte_order(data, grams, starts, unit.window - unit.gram + 1)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.append(key, key[looped]).view(np.int64)),
@@ -139,8 +150,7 @@ def window_runs(texts: DataFrame, unit: Unit) -> DataFrame:
                     names=["key", "content", "doc_id", "place"],
                 )
 
-    return texts.mapInArrow(find, "key bigint, content bigint, doc_id bigint, place bigint")
-
+    return texts.mapInArrow(find, RUNS)
 
 
 def _ranges(runs: DataFrame, unit: Unit) -> DataFrame:

@@ -1,61 +1,84 @@
-"""Repeated byte strings found with a growing index of hash counts.
-
-New texts become a table of sampled hashes, one for each run of windows.  An entry holds how many
-runs share the hash and, if they agree, the hash of their content; it does not hold their places.
-Tables form levels; when two levels are of equal generation, they are merged into the next
-generation by adding the counts, so each entry is rewritten only log(batches) times.  Hashes held at
-least twice are where long matches can be; the windows there are then compared by their own hashes.
-The index serves one call: later texts cannot be matched against it.
-
-``repeats.py`` describes the sampling and the comparison.  A null text is empty.
+"""Repeated byte strings found with a growing family of sparse suffix arrays.
+
+Of every text the suffixes that start at the least 32-byte gram of some 200-byte window are kept,
+so a string of 200 bytes has the same kept suffix wherever it stands.  A new batch of texts gets a
+suffix array: one entry per kept suffix with its document and place, sorted by the suffix's first
+four bytes and then by a hash of its first 32.  The array is scanned together with the levels
+that exist; suffixes that begin alike are where long matches can be, and the windows around them
+are then compared (``repeats.py``).  Levels of equal generation merge into the next generation, so
+an entry is rewritten only log(batches) times.  Levels stay in shared storage, and a later batch,
+also of another session, is matched against all texts before it.
+
+A null text is empty.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.bytetext import gram_hashes, prefix_sums, text_chunks
-from shopflow.llm.repeats import Shard, Unit, kept_symbols, repeated_ranges, tagged_texts, window_runs, with_ranges
-from shopflow.llm.storage import stored
+from shopflow.llm.repeats import RUNS, Shard, Unit, kept_symbols, repeated_ranges, tagged_texts, window_runs, with_ranges
+from shopflow.llm.storage import written
 
 MATCH_BYTES = 200
 BYTES = Unit(words=False, window=MATCH_BYTES, gram=32)
 
 
-class SuffixLevels:
-    """Tables of counts per sampled hash; ``levels`` holds (generation, table) from old to new."""
+class SuffixFamily:
+    """Suffix arrays of all batches so far.
 
-    def __init__(self) -> None:
-        self.levels: list[tuple[int, DataFrame]] = []
+    ``levels`` lists (generation, folder) from old to new; a family made from the list of an
+    earlier one goes on where that one stopped."""
 
-    def add(self, runs: DataFrame) -> None:
-        """Count a batch of runs in a table of its own, then merge levels of equal generation."""
-        array = runs.groupBy("key").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.when(F.min("content") == F.max("content"), F.min("content")).alias("content"),
-        )
-        self.levels.append((0, stored(array.sortWithinPartitions("key"), "suffix-level")))
+    def __init__(self, spark: SparkSession, levels: Iterable[tuple[int, str]] = ()):
+        self.spark = spark
+        self.levels = list(levels)
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(RUNS).parquet(*folders)
+
+    def suffixes(self) -> DataFrame:
+        """All entries: key, content (hash of the windows around the suffix), doc_id and place."""
+        return self._read([folder for _, folder in self.levels])
+
+    def add(self, texts: DataFrame) -> DataFrame:
+        """Write the suffix array of a batch (from ``tagged_texts``) and scan it with the levels.
+
+        Returns the keys of the batch that the family holds at least twice: key, n, and content if
+        all agree."""
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (generation, new), (_, old) = self.levels.pop(), self.levels.pop()
-            self.levels.append((generation + 1, stored(self._merged([old, new]).sortWithinPartitions("key"), "suffix-level")))
+            # Document and place split a suffix with very many entries over several tasks.
+            order = ["key", "doc_id", "place"]
+            merged = self._read([old, new]).repartitionByRange(*order).sortWithinPartitions(*order)
+            self.levels.append((generation + 1, written(merged, "suffix-array")))
+        fresh = written(window_runs(texts, BYTES).sortWithinPartitions("key"), "suffix-array")
+        scanned = self._read([fresh]).withColumn("fresh", F.lit(True))
+        if self.levels:
+            scanned = scanned.unionByName(self.suffixes().withColumn("fresh", F.lit(False)))
+        self.levels.append((0, fresh))
+        return (
+            scanned.groupBy("key")
+            .agg(
+                F.count(F.lit(1)).alias("n"),
+                F.when(F.min("content") == F.max("content"), F.min("content")).alias("content"),
+                F.max("fresh").alias("fresh"),
+            )
+            .where("n > 1 AND fresh")
+            .drop("fresh")
+        )
 
-    @staticmethod
-    def _merged(arrays: list[DataFrame]) -> DataFrame:
-        together = arrays[0]
-        for array in arrays[1:]:
-            together = together.unionByName(array)
-        agree = (F.count("content") == F.count(F.lit(1))) & (F.min("content") == F.max("content"))
-        return together.groupBy("key").agg(F.sum("n").alias("n"), F.when(agree, F.min("content")).alias("content"))
+    def matches(self, texts: DataFrame, keys: DataFrame) -> DataFrame:
+        """Byte ranges (doc_id, tag, begin, end) that repeat, by the keys that ``add`` returned.
 
-    def repeated(self) -> DataFrame:
-        """Hashes that the levels hold at least twice: key, n, and content if all agree."""
-        arrays = [array for _, array in self.levels]
-        return (self._merged(arrays) if len(arrays) > 1 else arrays[0]).where("n > 1")
+        ``texts`` holds the texts of all batches; a new batch may also repeat parts of old texts."""
+        return repeated_ranges(texts, self.suffixes(), keys, BYTES, _repeated_windows, False)
 
 
 def _repeated_windows(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
@@ -72,19 +95,20 @@ def _repeated_windows(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
     return owner[twice], offset[twice]
 
 
-def without_repeats(docs: DataFrame, batches: int = 2, whole_characters: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, batches: int = 3, whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a 200-byte string that also starts anywhere else.
 
     Returns all columns of ``docs`` as the struct ``row``, n_bytes, n_removed, n_spans (maximal
     removed stretches) and kept (the other bytes, in order).  With ``whole_characters`` a removed
     stretch gives back the parts of characters at its ends, so that what is kept is valid text.
-    ``batches`` is how many times the suffix family grows."""
+    The texts join the suffix family in ``batches`` parts; the result is the same for any number."""
     texts = tagged_texts(docs)
-    family = SuffixLevels()
-    for i in range(batches):
-        part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i)
-        family.add(window_runs(part, BYTES))
-    ranges = repeated_ranges(texts, window_runs(texts, BYTES), family.repeated(), BYTES, _repeated_windows, False)
+    family = SuffixFamily(docs.sparkSession)
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+    found = [family.add(texts.where(part == i)) for i in range(batches)]
+    # A key found again by a later batch has more entries then, and that count holds.
+    keys = reduce(DataFrame.unionByName, found).groupBy("key").agg(F.max_by("content", "n").alias("content"), F.max("n").alias("n"))
+    ranges = family.matches(texts, keys)
 
     def remove(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:

@@ -79,6 +79,37 @@ def test_repeated_bytes_match_every_window(spark, monkeypatch, crowded):
     assert all("�" not in r["text"] for r in cleaned.collect())
 
 
+def test_later_batches_are_matched_against_stored_levels(spark):
+    rows = corpus()
+    size = suffixes.MATCH_BYTES
+    texts = repeats.tagged_texts(spark.createDataFrame(rows, SCHEMA)).cache()
+    levels, gone = [], {r[0]: set() for r in rows}
+    for batch in range(4):
+        family = suffixes.SuffixFamily(spark, levels)  # as another session would go on
+        keys = family.add(texts.where(f"doc_id div 3 % 4 = {batch}"))
+        so_far = {r[0]: (r[1] or "").encode() for r in rows if r[0] // 3 % 4 <= batch}
+        for r in family.matches(texts.where(f"doc_id div 3 % 4 <= {batch}"), keys).collect():
+            gone[r.doc_id].update(range(r.begin, r.end))
+        seen = Counter(t[i : i + size] for t in so_far.values() for i in range(len(t) - size + 1))
+        for i, t in so_far.items():
+            assert gone[i] == {k + j for k in range(len(t) - size + 1) if seen[t[k : k + size]] > 1 for j in range(size)}
+        levels = family.levels
+    assert [generation for generation, _ in levels] == [1, 0, 0]
+    merged = spark.read.parquet(levels[0][1])
+    assert {"key", "doc_id", "place"} <= set(merged.columns) and merged.count() > 0
+
+
+def test_keys_begin_with_bytes_of_their_window(spark):
+    rows = corpus()
+    texts = {r[0]: (r[1] or "").encode() for r in rows}
+    found = repeats.window_runs(repeats.tagged_texts(spark.createDataFrame(rows, SCHEMA)), suffixes.BYTES).where("place >= 0").collect()
+    assert len(found) > 100
+    for r in found:
+        head = ((r.key >> 32) + (1 << 31)).to_bytes(4, "big")
+        start = r.place >> 8 & (1 << 40) - 1
+        assert head in texts[r.doc_id][start : start + suffixes.MATCH_BYTES]
+
+
 @pytest.mark.parametrize("crowded", [50_000, 2])
 def test_earlier_passages_match_every_window(spark, monkeypatch, crowded):
     monkeypatch.setattr(repeats, "CROWDED", crowded)
