@@ -219,6 +219,34 @@ def resolve_city_by_name(t: ShopTables) -> DataFrame:
     )
 
 
+def reorder_interval_by_item(t: ShopTables) -> DataFrame:
+    """Per item: the shoppers who ordered it at least twice, and the median of their mean days
+    between two such orders.
+
+    The median comes from cluster-wide positions, so an item that most shoppers buy isn't sorted
+    in one task."""
+    orders = t["placed_order"].select(F.col("id").alias("placed_order_id"), "customer_id", "time_placed")
+    # Copies of a line and further lines of the item fall together here.
+    baskets = t.raw("order_item").select("placed_order_id", "item_id").distinct()
+    span = micros_between(F.min("time_placed"), F.max("time_placed"))
+    intervals = (
+        baskets.join(orders, "placed_order_id")
+        .groupBy("item_id", "customer_id")
+        .agg(F.count(F.lit(1)).alias("_orders"), span.alias("_span"))
+        .where(F.col("_orders") >= 2)
+        .select("item_id", "customer_id", (F.col("_span") / (F.col("_orders") - 1) / F.lit(86_400e6)).alias("_days"))
+    )
+    placed = positions(intervals, [F.asc("item_id"), F.asc("_days"), F.asc("customer_id")], "_pos")
+    bounds = placed.groupBy("item_id").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("shoppers"))
+    middle = F.col("_pos") - F.col("_first")
+    return (
+        placed.join(bounds, "item_id")
+        .where(middle.between(F.expr("(shoppers - 1) div 2"), F.expr("shoppers div 2")))
+        .groupBy("item_id", "shoppers")
+        .agg(F.avg("_days").alias("typical_days"))
+    )
+
+
 _job = table_job
 
 
@@ -230,6 +258,7 @@ duplicate_city_names_job = _job(duplicate_city_names)
 duplicate_item_listings_job = _job(duplicate_item_listings)
 repair_rotated_employees_job = _job(repair_rotated_employees)
 resolve_city_by_name_job = _job(resolve_city_by_name)
+reorder_interval_by_item_job = _job(reorder_interval_by_item)
 
 
 # The same answers stated in SQL (DuckDB dialect) over the business tables registered as views
@@ -356,3 +385,15 @@ c AS (SELECT city_name, MIN(id) AS city_id, COUNT(*) AS matches FROM city GROUP
 SELECT n.name, c.city_id, CAST(COALESCE(c.matches, 0) AS BIGINT) AS matches
 FROM names n LEFT JOIN c ON c.city_name = n.name
 """
+
+REORDER_INTERVAL_BY_ITEM_SQL = """
+WITH b AS (
+    SELECT DISTINCT l.item_id, p.customer_id, p.id, p.time_placed
+    FROM order_item l JOIN placed_order p ON p.id = l.placed_order_id),
+i AS (
+    SELECT item_id, customer_id,
+           (epoch_us(MAX(time_placed)) - epoch_us(MIN(time_placed))) / (COUNT(*) - 1) / 86400e6 AS days
+    FROM b GROUP BY item_id, customer_id HAVING COUNT(*) >= 2)
+SELECT item_id, COUNT(*) AS shoppers, MEDIAN(days) AS typical_days
+FROM i GROUP BY item_id
+"""

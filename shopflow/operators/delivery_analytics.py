@@ -203,6 +203,25 @@ def replacement_rate_by_item(t: ShopTables) -> DataFrame:
     )
 
 
+def delivery_slot_load(t: ShopTables) -> DataFrame:
+    """Per delivery city and hour of the day: deliveries planned in that hour, those of them that
+    were completed at any time, and deliveries that arrived in that hour.  Deliveries without a
+    known order or city form a group with city NULL."""
+    orders = t["placed_order"].select(F.col("id").alias("placed_order_id"), "delivery_city_id")
+    arrived = F.col("delivery_time_actual").isNotNull()
+    slots = F.array(
+        F.struct(F.hour("delivery_time_planned").alias("hour"), F.lit(1).alias("planned"), arrived.cast("int").alias("completed"), F.lit(0).alias("arrived")),
+        F.struct(F.hour("delivery_time_actual").alias("hour"), F.lit(0).alias("planned"), F.lit(0).alias("completed"), F.lit(1).alias("arrived")),
+    )
+    return (
+        t["delivery"].join(orders, "placed_order_id", "left")
+        .select("delivery_city_id", F.inline(slots))
+        .where(F.col("hour").isNotNull())
+        .groupBy("delivery_city_id", "hour")
+        .agg(*[F.sum(c).alias(c) for c in ("planned", "completed", "arrived")])
+    )
+
+
 _job = table_job
 
 
@@ -213,6 +232,7 @@ employee_delivery_performance_job = _job(employee_delivery_performance)
 box_load_by_employee_job = _job(box_load_by_employee)
 shipment_reconciliation_job = _job(shipment_reconciliation)
 replacement_rate_by_item_job = _job(replacement_rate_by_item)
+delivery_slot_load_job = _job(delivery_slot_load)
 
 
 # The same answers stated in SQL (DuckDB dialect) over the business tables registered as views
@@ -331,3 +351,18 @@ SELECT item_id, COUNT(*) AS contents,
            AS share
 FROM item_in_box GROUP BY item_id
 """
+
+DELIVERY_SLOT_LOAD_SQL = """
+WITH d AS (
+    SELECT p.delivery_city_id, d.delivery_time_planned AS due, d.delivery_time_actual AS got
+    FROM delivery d LEFT JOIN placed_order p ON p.id = d.placed_order_id),
+slots AS (
+    SELECT delivery_city_id, CAST(hour(due) AS INTEGER) AS hour, 1 AS planned,
+           CASE WHEN got IS NULL THEN 0 ELSE 1 END AS completed, 0 AS arrived
+    FROM d WHERE due IS NOT NULL
+    UNION ALL
+    SELECT delivery_city_id, CAST(hour(got) AS INTEGER), 0, 0, 1 FROM d WHERE got IS NOT NULL)
+SELECT delivery_city_id, hour, CAST(SUM(planned) AS BIGINT) AS planned,
+       CAST(SUM(completed) AS BIGINT) AS completed, CAST(SUM(arrived) AS BIGINT) AS arrived
+FROM slots GROUP BY delivery_city_id, hour
+"""

@@ -17,6 +17,7 @@ CASES = [
     (ca.duplicate_item_listings, ca.DUPLICATE_ITEM_LISTINGS_SQL),
     (ca.repair_rotated_employees, ca.REPAIR_ROTATED_EMPLOYEES_SQL),
     (ca.resolve_city_by_name, ca.RESOLVE_CITY_BY_NAME_SQL),
+    (ca.reorder_interval_by_item, ca.REORDER_INTERVAL_BY_ITEM_SQL),
 ]
 
 

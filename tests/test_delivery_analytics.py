@@ -16,6 +16,7 @@ CASES = [
     (da.box_load_by_employee, da.BOX_LOAD_BY_EMPLOYEE_SQL),
     (da.shipment_reconciliation, da.SHIPMENT_RECONCILIATION_SQL),
     (da.replacement_rate_by_item, da.REPLACEMENT_RATE_BY_ITEM_SQL),
+    (da.delivery_slot_load, da.DELIVERY_SLOT_LOAD_SQL),
 ]
 
 
