@@ -45,6 +45,23 @@ NOTICES = (
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4"),
 )
+#: Short identifiers as they follow "SPDX-License-Identifier:" in source files, by label.
+IDENTIFIERS = {
+    "mit": ("MIT",),
+    "apache": ("Apache-2.0",),
+    "gpl": ("GPL-2.0", "GPL-3.0"),
+    "lgpl": ("LGPL-2.1", "LGPL-3.0"),
+    "agpl": ("AGPL-3.0",),
+    "bsd": ("BSD-2-Clause", "BSD-3-Clause"),
+    "isc": ("ISC",),
+    "mpl": ("MPL-2.0",),
+    "cc-by": ("CC-BY-4.0",),
+    "cc-by-sa": ("CC-BY-SA-4.0",),
+    "cc-by-nc": ("CC-BY-NC-4.0",),
+}
+_LINES = [(label, f"SPDX-License-Identifier: {name}") for label, names in IDENTIFIERS.items() for name in names]
+#: All templates; an identifier's line has to stand in the document as a whole.
+TEMPLATES = (*NOTICES, *((label, line, line) for label, line in _LINES))
 #: Words by which a template is indexed, and the share of its weight that has to agree.
 RARE_WORDS, LEAST_SHARE = 4, 0.6
 _SCAN_SCHEMA = "n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, labels string, score double"
@@ -72,7 +89,7 @@ def _chunk_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
 
 def word_weights(docs: DataFrame) -> dict[int, float]:
     """Inverse document frequency of every template word, from all documents."""
-    vocabulary = np.unique(np.concatenate([_hashed(text) for _, text, _ in NOTICES]))
+    vocabulary = np.unique(np.concatenate([_hashed(text) for _, text, _ in TEMPLATES]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, total = np.zeros(len(vocabulary), np.int64), 0
@@ -101,7 +118,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     base = [(_hashed(phrase), label) for phrase, label in BASE_PHRASES.items()]
     templates = []
     postings: dict[int, list[tuple[int, int]]] = {}
-    for t, (label, text, key) in enumerate(NOTICES):
+    for t, (label, text, key) in enumerate(TEMPLATES):
         words = _hashed(text)
         weight = np.array([max(0.0, weights[int(w)]) for w in words])
         templates.append((label, words, weight, _hashed(key)))

@@ -186,6 +186,18 @@ def test_licence_notices(spark):
     assert got[5].labels == "bsd"
 
 
+def test_identifier_lines_name_their_licence(spark):
+    # Source files made up for the test; the last ones name no licence.
+    names = [(label, name) for label, group in licences.IDENTIFIERS.items() for name in group]
+    texts = [f"// SPDX-License-Identifier: {name}\nint main() {{ return {i}; }}" for i, (_, name) in enumerate(names)]
+    texts += ["# spdx-license-identifier: GPL-2.0-or-later", "SPDX-License-Identifier: Proprietary", "the identifier of MIT", None]
+    expected = [label for label, _ in names] + ["gpl", "", "", ""]
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id bigint, text string")
+    got = [(r.doc_id, r.labels, r.n_base) for r in licences.scan_licences(docs).collect()]
+    assert sorted(got) == sorted((i, expected[i], 0) for i in [*range(len(texts)), 0])
+    assert licences.scan_licences(docs.limit(0)).count() == 0
+
+
 def test_toxicity_learns_folds_and_excepts(spark):
     # Made-up insults; "florbish" and "grunkel" stand for real ones.
     plain = [(i, f"such a quiet person number {i}", 0) for i in range(0, 300)]
