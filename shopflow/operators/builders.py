@@ -24,7 +24,7 @@ from shopflow.functions.timecols import (
     micros_between,
     ts_literal,
 )
-from shopflow.operators.ranking import positions
+from shopflow.operators.ranking import number_in_place, positions
 from shopflow.operators.sampling import (
     attach_one_row,
     inverse_rate_chances,
@@ -307,6 +307,21 @@ def expand_status_history(
     o = orders.select(F.col("id").alias("placed_order_id"), "time_placed").dropDuplicates(
         ["placed_order_id"]
     )
+    return _status_events(o, seed, as_of, fix_defects)
+
+
+def numbered_status_history(
+    orders: DataFrame, seed: int = DEFAULT_SEED, as_of: dt.datetime = AS_OF, fix_defects: bool = False,
+    first_id: int = 1,
+) -> DataFrame:
+    """:func:`expand_status_history` of orders with unique ids, plus ``id``: consecutive from ``first_id`` by
+    order and seq.  The orders are sorted, not their events."""
+    o = orders.select(F.col("id").alias("placed_order_id"), "time_placed")
+    o = o.repartitionByRange("placed_order_id").sortWithinPartitions("placed_order_id")
+    return number_in_place(_status_events(o, seed, as_of, fix_defects), "id", first_id)
+
+
+def _status_events(o: DataFrame, seed: int, as_of: dt.datetime, fix_defects: bool) -> DataFrame:
     clock = ts_literal(as_of)
     age = micros_between("time_placed", clock)
     key = "placed_order_id"
@@ -380,7 +395,7 @@ def build_deliveries(
 def allocate_order_units(orders: DataFrame, m: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """A unit total per order so that the mean over all orders is exactly ``m``: orders are
     numbered 1..N by id; with N odd the first gets m; then consecutive pairs get y, uniform in
-    1..m, and 2m - y."""
+    1..m, and 2m - y.  The result lies in order of the ids."""
     if m < 1:
         raise ValueError("the mean number of units must be at least 1")
     ids = orders.select(F.col("id").alias("placed_order_id")).distinct()
@@ -435,18 +450,32 @@ def expand_order_lines(
 ) -> DataFrame:
     """Order lines: each order's unit total (mean ``m``) split into parts, each part a line for
     an item drawn by the cheap-item bias, priced quantity x unit price."""
+    return _lines_with_items(_line_units(orders, m, seed), item, seed)
+
+
+def numbered_order_lines(
+    orders: DataFrame, item: DataFrame, m: int = 5, seed: int = DEFAULT_SEED, first_id: int = 1
+) -> DataFrame:
+    """:func:`expand_order_lines` plus ``id``: consecutive from ``first_id`` by order and line.  Lines are
+    numbered where their order stands, before items are drawn, so they are never sorted."""
+    return _lines_with_items(number_in_place(_line_units(orders, m, seed), "id", first_id), item, seed)
+
+
+def _line_units(orders: DataFrame, m: int, seed: int) -> DataFrame:
+    """placed_order_id, line and units of every line, lying in order of the first two."""
     units = allocate_order_units(orders, m, seed)
-    parts = split_parts(units, "placed_order_id", "units", seed, "line_units")
+    return split_parts(units, "placed_order_id", "units", seed, "line_units").withColumnRenamed("part", "line")
+
+
+def _lines_with_items(rows: DataFrame, item: DataFrame, seed: int) -> DataFrame:
     priced = item.where(F.col("price").isNotNull()).select("id", "price")
     chances = price_bias_chances(priced, "id", "price").withColumnRenamed("id", "item_id")
-    rows = parts.withColumnRenamed("part", "line")
     picked = pick_by_chance(rows, ["placed_order_id", "line"], chances, "item_id", seed, "line_item")
     prices = priced.select(F.col("id").alias("item_id"), F.col("price").alias("_unit_price"))
     j = picked.join(prices, "item_id")
     q = F.col("units").cast("decimal(10,3)")
     return j.select(
-        "placed_order_id",
-        "line",
+        *[c for c in rows.columns if c != "units"],
         "item_id",
         q.alias("quantity"),
         (q * F.col("_unit_price")).cast("decimal(10,2)").alias("price"),

@@ -87,7 +87,8 @@ def _row_findings(t: ShopTables, tables: list[str] | None, kinds: tuple[str, ...
         checks = _row_checks(table, kinds)
         if not checks:
             continue
-        found = t.raw(table).select("id", F.explode(F.array_compact(F.array(*checks))).alias("_f"))
+        failing = t.raw(table).where(F.coalesce(*checks, F.lit(None)).isNotNull())
+        found = failing.select("id", F.explode(F.array_compact(F.array(*checks))).alias("_f"))
         frames.append(
             found.select(
                 F.lit(table).alias("table_name"),
@@ -148,6 +149,16 @@ def check_primary_key(t: ShopTables, tables: list[str] | None = None) -> DataFra
     return _union(frames)
 
 
+def tables_with_bad_ids(t: ShopTables, tables: list[str] | None = None) -> list[str]:
+    """The tables for which :func:`check_primary_key` has findings.  Only ids are read and compared, so
+    a dataset without any is tested sooner."""
+    frames = []
+    for table in tables or list(schema.TABLES):
+        ids = t.raw(table).groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+        frames.append(ids.where(F.col("id").isNull() | (F.col("_n") > 1)).select(F.lit(table).alias("table_name")))
+    return sorted(r.table_name for r in _union(frames).distinct().collect())
+
+
 def check_foreign_key(t: ShopTables, tables: list[str] | None = None) -> DataFrame:
     """Non-NULL references that match no parent id: one row per child table, column and child
     row id; detail is the missing value."""

@@ -31,8 +31,15 @@ def positions(
 ) -> DataFrame:
     """Add ``name``: consecutive numbers from ``start`` by ``order``, which must be total (end
     it with a unique key).  The numbers do not depend on the partitioning of ``df``."""
-    checkpoint_dir(df.sparkSession)
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    return number_in_place(df.repartitionByRange(*order).sortWithinPartitions(*order), name, start)
+
+
+def number_in_place(ordered: DataFrame, name: str = "position", start: int = 1) -> DataFrame:
+    """Like :func:`positions` for rows that lie in order already, from partition to partition and
+    within each.  Rows that :func:`positions` numbered do, also after a ``posexplode``: so parents are
+    sorted and their many children are not.  The result lies in order too."""
+    checkpoint_dir(ordered.sparkSession)
+    ordered = ordered.checkpoint(eager=True)
     placed = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),

@@ -278,7 +278,9 @@ def pick_by_chance(
     salt: str,
 ) -> DataFrame:
     """Draw one candidate ``key`` per row from a table of (key, chance)."""
-    weights = _as_weights(chances).select(key, "_w")
+    # The chances are costly integrals, and the draw reads them several times.
+    checkpoint_dir(rows.sparkSession)
+    weights = _as_weights(chances).select(key, "_w").checkpoint(eager=True)
     return pick_weighted(rows, row_keys, weights, "_w", [F.asc(key)], seed, salt).drop("_w")
 
 

@@ -71,10 +71,8 @@ def _generate(
     pool = pool.where(F.col("delivery_city_id").isNotNull() & F.col("delivery_address").isNotNull())
     employees = _kept(b.build_employees(t, 10, seed, fix_defects, first_id=start["employee"]))
     orders = _kept(b.build_orders(t, n_orders, seed, as_of, customers=pool, first_id=start["placed_order"]))
-    history = b.expand_status_history(orders, seed, as_of, fix_defects)
-    order_status = _numbered(
-        history, [F.asc("placed_order_id"), F.asc("seq")], start["order_status"]
-    ).select("id", "placed_order_id", "status_catalog_id", "status_time", F.lit(None).cast("string").alias("details"))
+    history = b.numbered_status_history(orders, seed, as_of, fix_defects, first_id=start["order_status"])
+    order_status = history.select("id", "placed_order_id", "status_catalog_id", "status_time", F.lit(None).cast("string").alias("details"))
     order_status = _kept(order_status)
     if fix_defects or existing_employees is not None:
         staff = employees if existing_employees is None else existing_employees.unionByName(employees)
@@ -85,12 +83,8 @@ def _generate(
         deliveries, [F.asc("delivery_time_planned"), F.asc("placed_order_id")], start["delivery"]
     ).select("id", "delivery_time_planned", "delivery_time_actual", "notes", "placed_order_id", "employee_id")
     delivery = _kept(delivery)
-    lines = b.expand_order_lines(orders, items, avg_units, seed)
-    order_item = _kept(
-        _numbered(lines, [F.asc("placed_order_id"), F.asc("line")], start["order_item"]).select(
-            "id", "placed_order_id", "item_id", "quantity", "price"
-        )
-    )
+    lines = b.numbered_order_lines(orders, items, avg_units, seed, first_id=start["order_item"])
+    order_item = _kept(lines.select("id", "placed_order_id", "item_id", "quantity", "price"))
     all_staff = employees if existing_employees is None else existing_employees.unionByName(employees)
     packed = b.pack_boxes(order_status, delivery, order_item, all_staff, seed, first_number=box_number)
     box, item_in_box = b.box_tables(_kept(packed), start["box"], start["item_in_box"])
@@ -233,7 +227,10 @@ def keep_valid_dataset(spark: SparkSession, tables: dict[str, DataFrame], out_fo
         df.write.parquet(table_path(run, name))
     written = {name: read_table(spark, run, name) for name in tables}
     t = ShopTables.from_frames(spark, written)
-    checks = cs.check_not_null(t).unionByName(cs.check_primary_key(t)).unionByName(cs.check_foreign_key(t))
+    checks = cs.check_not_null(t).unionByName(cs.check_foreign_key(t))
+    repeating = cs.tables_with_bad_ids(t)
+    if repeating:
+        checks = checks.unionByName(cs.check_primary_key(t, repeating))
     findings = checks.limit(10).collect()
     if findings:
         raise InvalidDataset(run, findings)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow import schema
+from shopflow.operators import builders as b
 from shopflow.operators import constraints as cs
 from shopflow.operators import reports
 from shopflow.plans import dataset as ds
@@ -145,3 +146,30 @@ def test_a_kept_dataset_is_read_back_whole(spark, scratch_dir):
         assert sorted(stored[name].collect()) == sorted(df.collect())
         assert runs.read_run_table(spark, scratch_dir, name).count() == df.count()
     assert {tuple(r) for r in ds.dataset_summary(stored).collect()} == {("unit", 2), ("box", 0)}
+
+
+def test_children_are_numbered_by_order_and_place(spark, sf0001):
+    t = ShopTables(spark, sf0001)
+    orders = t["placed_order"].select(F.col("id") * 7, "time_placed").toDF("id", "time_placed").repartition(5)
+    cases = [
+        (b.numbered_order_lines(orders, t["item"], first_id=11), b.expand_order_lines(orders, t["item"]), "line"),
+        (b.numbered_status_history(orders, first_id=11), b.expand_status_history(orders), "seq"),
+    ]
+    for numbered, plain, place in cases:
+        expected = sorted(plain.collect(), key=lambda r: (r.placed_order_id, r[place]))
+        got = sorted(numbered.collect(), key=lambda r: r.id)
+        assert [r.id for r in got] == list(range(11, 11 + len(expected)))
+        assert [tuple(r[c] for c in plain.columns) for r in got] == [tuple(r) for r in expected]
+
+
+def test_children_are_numbered_without_sorting_them(spark, sf0001, monkeypatch):
+    sorted_columns = []
+    plain = type(spark.range(1)).repartitionByRange
+
+    def recorded(df, *order):
+        sorted_columns.append(set(df.columns))
+        return plain(df, *order)
+
+    monkeypatch.setattr(type(spark.range(1)), "repartitionByRange", recorded)
+    ds.build_dataset(ShopTables(spark, sf0001), 10, 30, 8, 3)
+    assert sorted_columns and not any({"placed_order_id", place} <= c for c in sorted_columns for place in ("line", "seq"))
